@@ -87,7 +87,7 @@ def metric_series(view: DataFrame, field: str, names: Sequence[str], time_col: s
     wide = keyed.groupBy(time_col).pivot("_idx", list(range(len(names)))).agg(
         F.max_by(F.col(field), F.col("seq")))
     value_cols = [str(i) for i in range(len(names))]
-    wide = wide.select(time_col, *[F.col(f"`{c}`").cast("double").alias(f"v{c}") for c in value_cols])
+    wide = wide.select(time_col, *[F.col(f"`{c}`").alias(f"v{c}") for c in value_cols])
     long = wide.unpivot([time_col], [f"v{c}" for c in value_cols], "_slot", field)
     name_arr = F.array(*[F.lit(n) for n in names])
     long = long.withColumn(name_col, F.element_at(name_arr, F.expr("int(substring(_slot, 2)) + 1")))

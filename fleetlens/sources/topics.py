@@ -27,10 +27,19 @@ def read_metric_records(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, path: str, schema: str = schemas.EVENT_RECORD,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table as a stream: each new file of ``path`` is new input, in file order."""
+    """A topic table as a stream: each new file under ``path`` is new input, in file order.
+
+    A table stored as a single file is streamed from its folder, restricted to
+    that file name.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        path = jpath.getParent().toString()
     return reader.parquet(path)
 
 
