@@ -34,6 +34,12 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
+def _aligned(stored: DataFrame, new: DataFrame, partition_col: str) -> DataFrame:
+    """Stored rows with the partition column in the new rows' type (folder names are
+    read back with inferred types, e.g. '07' as 7)."""
+    return stored.withColumn(partition_col, F.col(partition_col).cast(new.schema[partition_col].dataType))
+
+
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                  partition_col: str, partition_expr) -> DataFrame:
     """Upsert ``updates`` into the table at ``path`` by ``keys``.
@@ -47,7 +53,7 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     if not path_exists(spark, path):
         write_partitions(upd, path, partition_col)
         return read_table(spark, path)
-    stored = read_table(spark, path)
+    stored = _aligned(read_table(spark, path), upd, partition_col)
     touched = upd.select(partition_col).distinct()
     stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
     survivors = stored_touched.join(upd.select(*keys), keys, "left_anti")
@@ -67,7 +73,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequenc
     new = rows.withColumn(partition_col, partition_expr)
     cols = [c for c in new.columns if c not in keys]
     if path_exists(spark, path):
-        stored = read_table(spark, path)
+        stored = _aligned(read_table(spark, path), new, partition_col)
         touched = new.select(partition_col).distinct()
         candidates = stored.join(F.broadcast(touched), partition_col, "left_semi").unionByName(
             new.select(*stored.columns))
