@@ -17,8 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when the files give fewer splits than cores.
+
+    A topic table stored as one file with one row group scans as a single task,
+    and the JSON parsing after it would run on one core.  Large inputs already
+    split into many tasks and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_event_records(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.EVENT_RECORD).parquet(path)
+    return spread(spark.read.schema(schemas.EVENT_RECORD).parquet(path))
 
 
 def read_metric_records(spark: SparkSession, path: str) -> DataFrame:

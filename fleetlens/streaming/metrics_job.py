@@ -37,6 +37,7 @@ from fleetlens.operators import events as ev
 from fleetlens.operators.lateness import build_index, flag_late
 from fleetlens.sources.dimension import Snapshot
 from fleetlens.sources.tables import path_exists
+from fleetlens.sources.topics import spread
 from fleetlens.session import prepare_session, work_root
 
 PENDING_SCHEMA = "window_start TIMESTAMP, type_id INT, tool_calls INT, n BIGINT, latency_sum BIGINT"
@@ -77,7 +78,7 @@ class MetricsStreamJob:
         spark = self.spark
         prepare_session(spark)
         prior_max, pending = self._prior(batch_id)
-        parsed = ev.parse_events(batch, keep=("topic_partition", "record_offset", "broker_ts"))
+        parsed = ev.parse_events(spread(batch), keep=("topic_partition", "record_offset", "broker_ts"))
         valid = ev.valid_events(parsed)
         index = build_index(valid, self.window_minutes, [self.delay_seconds], prior_max)
         flagged = flag_late(ev.known_events(valid, self.dimension), index)
