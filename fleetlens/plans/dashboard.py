@@ -76,7 +76,11 @@ def dashboard_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series(spark, data_dir, field) -> DataFrame:
-    return views.metric_series(_view(spark, data_dir), field, views.split_show_list(DEFAULT_SHOW))
+    work_root(spark)
+    # The view holds the last few labels of the shown types only; pinning it lets the
+    # pivot and the name check read it without replaying the topic twice.
+    view = _view(spark, data_dir).checkpoint(eager=True)
+    return views.metric_series(view, field, views.split_show_list(DEFAULT_SHOW))
 
 
 def dashboard_latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, max_rows: int = DEFAUL
     """
     work_root(spark)
     retained = views.retain_recent(_decoded(spark, data_dir), max_rows).checkpoint(eager=True)
-    view = views.dashboard_view(retained, last_n, views.split_show_list(show))
+    view = views.dashboard_view(retained, last_n, views.split_show_list(show)).checkpoint(eager=True)
     names = views.split_show_list(show) or [r.type_name for r in
                                             views.type_chips(retained).select("type_name").collect()]
 

@@ -15,6 +15,7 @@ from fleetlens.operators.ordering import prior_max
 from fleetlens.operators.windows import closed_windows, window_metrics
 from fleetlens.plans import inputs
 from fleetlens.plans.telemetry import backfill_metrics
+from fleetlens.session import work_root
 
 DEFAULT_DELAY_SECONDS = 90
 
@@ -27,7 +28,9 @@ def strict_metrics(spark: SparkSession, data_dir: str, window_minutes: int = 1,
     types are dropped, and only windows closed by the final watermark appear.
     """
     dim = inputs.dimension(spark, data_dir)
-    valid = inputs.valid(spark, data_dir)
+    # Parsed once and pinned: the lateness index and the main pass both read it.
+    work_root(spark)
+    valid = inputs.valid(spark, data_dir).checkpoint(eager=True)
     index = build_index(valid, window_minutes, [delay_seconds])
     kept = drop_late(ev.known_events(valid, dim), index)
     metrics = window_metrics(kept, window_minutes)

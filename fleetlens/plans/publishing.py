@@ -58,7 +58,8 @@ def telemetry_metrics_backfill_table(spark: SparkSession, data_dir: str, out_pat
     """Run the one-minute backfill into a metrics table and return the table."""
     out = out_path or fresh_dir(spark, "metrics_backfill")
     write_metrics_table(backfill_metrics(spark, data_dir, 1), out)
-    return tables.read_table(spark, out).drop("window_date")
+    return tables.read_table(spark, out).select(
+        "window_start", "type_id", "type_name", "time", "avg_latency_ms", "median_tool_calls_count")
 
 
 def metrics_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def metrics_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     write_metrics_table(telemetry_metrics_replay_strict(spark, data_dir), path)
     merged = tables.merge_by_key(spark, path, backfill_metrics(spark, data_dir, 1), METRIC_KEY,
                                  "window_date", F.to_date("window_start"))
-    return merged.drop("window_date")
+    return merged.select("window_start", "type_id", "type_name", "time", "avg_latency_ms",
+                         "median_tool_calls_count")
 
 
 def metrics_dedup_latest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -91,8 +93,9 @@ def latest_window_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_series_by_window(spark: SparkSession, data_dir: str, last_n: int = 30) -> DataFrame:
     """The last ``last_n`` real windows crossed with the types present, gaps null."""
     m = backfill_metrics(spark, data_dir, 1)
-    kept = views.last_labels(m, last_n, "window_start")
     dim = inputs.dimension(spark, data_dir)
+    # At most last_n windows x known types: pinned so the pivot does not recompute the backfill.
+    kept = views.last_labels(m, last_n, "window_start").checkpoint(eager=True)
     ids = [r.id for r in dim.df.select("id").orderBy("id").collect()]
     s = kept.select("window_start", "type_id", F.struct("avg_latency_ms", "median_tool_calls_count").alias("m"),
                     F.lit(0).cast("bigint").alias("seq"))

@@ -116,12 +116,22 @@ def classified_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_name.withColumn("reason", reason)
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: records discarded before windowing, with the reason."""
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records discarded before windowing, with the reason."""
     c = classified_records(spark, data_dir).where(F.col("reason").isNotNull())
     return c.select("topic_partition", "record_offset", "broker_ts", "record_key", "value", "reason")
 
 
+def rejected_messages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the quarantine table (partitioned by reason) and return it."""
+    from fleetlens.session import fresh_dir
+
+    out = out_path or fresh_dir(spark, "quarantine")
+    rejected_records(spark, data_dir).write.mode("overwrite").partitionBy("reason").parquet(out)
+    return spark.read.parquet(out).select("topic_partition", "record_offset", "broker_ts", "record_key",
+                                          "value", "reason")
+
+
 def reject_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker minute: records, rejects by rule, and records reaching windowing."""
     c = classified_records(spark, data_dir).drop("value", "record_key")

@@ -79,7 +79,8 @@ class MetricsStreamJob:
         prepare_session(spark)
         prior_max, pending = self._prior(batch_id)
         parsed = ev.parse_events(spread(batch), keep=("topic_partition", "record_offset", "broker_ts"))
-        valid = ev.valid_events(parsed)
+        # Parsed once: the lateness index and the main pass both read the pinned rows.
+        valid = ev.valid_events(parsed).checkpoint(eager=True)
         index = build_index(valid, self.window_minutes, [self.delay_seconds], prior_max)
         flagged = flag_late(ev.known_events(valid, self.dimension), index)
         flagged = flagged.withColumn("window_start", window_start(F.col("event_ts"), self.window_minutes))
@@ -109,7 +110,8 @@ class MetricsStreamJob:
          .write.mode("overwrite").parquet(self._path("late", batch_id)))
         still_open.write.mode("overwrite").parquet(self._path("_state/pending", batch_id))
         late_count = flagged.where(F.col("late")).count()
-        spark.createDataFrame([(max_ts, batch.count(), late_count)], PROGRESS_SCHEMA).write.mode(
+        records = parsed.count()
+        spark.createDataFrame([(max_ts, records, late_count)], PROGRESS_SCHEMA).write.mode(
             "overwrite").parquet(self._path("_state/progress", batch_id))
 
     def finish(self, closed: DataFrame) -> DataFrame:

@@ -69,3 +69,32 @@ def test_watermark_trace_never_decreases(spark, small_dir):
     marks = [r.watermark for r in rows if r.watermark is not None]
     assert marks == sorted(marks)
     assert sum(r.records for r in rows) == len(pd.read_parquet(_table(small_dir, "agent_messages")))
+
+
+def test_late_drops_and_unclosed_windows_match_model(spark, odd_dir):
+    marked, dim = _model_frames(odd_dir)
+    late = _late_rows(marked, dim)
+    per = {}
+    for r in marked.itertuples():
+        if r.type_id not in dim:
+            continue
+        ws = model.floor_window(r.event_ts, 1)
+        e = per.setdefault((ws, r.type_id), [0, 0, None])
+        if (r.topic_partition, r.record_offset) in late:
+            e[0] += 1
+            gap = int((r.watermark - (ws + timedelta(minutes=1))) / timedelta(milliseconds=1))
+            e[2] = gap if e[2] is None else max(e[2], gap)
+        else:
+            e[1] += 1
+    expected = {k: tuple(v) for k, v in per.items() if v[0] > 0}
+    got = {(r.window_start, r.type_id): (r.late_events, r.kept_events, r.max_watermark_gap)
+           for r in lateness.late_drops_per_window(spark, odd_dir).collect()}
+    assert got == expected
+    final = marked.event_ts.max() - timedelta(seconds=90)
+    pending = {}
+    for r in marked.itertuples():
+        ws = model.floor_window(r.event_ts, 1)
+        if r.type_id in dim and ws + timedelta(minutes=1) > final:
+            pending[(ws, r.type_id)] = pending.get((ws, r.type_id), 0) + 1
+    got = {(r.window_start, r.type_id): r.pending_events for r in lateness.unclosed_windows(spark, odd_dir).collect()}
+    assert got == pending
