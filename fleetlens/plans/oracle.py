@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input
+"""SQL (DuckDB dialect) stating what some jobs return, over the input
 tables registered as views under their names.  Tests compare the jobs with it."""
 
 PARTITION_LOAD_REPORT = """
