@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.plans import inputs, lateness, streams
@@ -99,3 +100,27 @@ def test_metrics_tail_equals_replay(spark, odd_dir):
     got = streams.metrics_topic_tail(spark, odd_dir)
     exp = dashboard.metrics_topic_replay(spark, odd_dir)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_builtin_watermark_variant_keeps_same_batch_records(spark, small_dir):
+    """With everything in one micro-batch, Spark's own watermark drops nothing as late and
+    emits exactly the windows the final watermark closes."""
+    from datetime import timedelta
+
+    from fleetlens.operators import events as ev
+    from fleetlens.plans import telemetry
+    from fleetlens.session import fresh_dir
+    from fleetlens.sources.topics import table_path
+    from fleetlens.streaming.metrics_job import builtin_watermark_metrics
+
+    dim = inputs.dimension(spark, small_dir)
+    src = stream_records(spark, table_path(small_dir, "agent_messages"), schemas.EVENT_RECORD)
+    out = fresh_dir(spark, "builtin_metrics")
+    q = (builtin_watermark_metrics(src, dim).writeStream.format("parquet").option("path", f"{out}/t")
+         .option("checkpointLocation", f"{out}/c").outputMode("append").trigger(availableNow=True).start())
+    ingest.wait(q)
+    got = _key_rows(spark.read.parquet(f"{out}/t"))
+    final = inputs.valid(spark, small_dir).agg({"event_ts": "max"}).first()[0] - timedelta(seconds=90)
+    full = telemetry.telemetry_metrics_backfill(spark, small_dir)
+    expected = _key_rows(full.where(full.window_start + F.expr("INTERVAL 1 MINUTE") <= final))
+    assert got == expected
