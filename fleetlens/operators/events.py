@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_fields import field_int, field_string, parse_json_text
+from fleetlens.functions.json_fields import (field_int, field_string, is_json_object, is_json_string,
+                                             parse_json_text)
 from fleetlens.functions.times import iso_utc_to_timestamp
 from fleetlens.sources.dimension import Snapshot
 
@@ -57,7 +58,7 @@ def parse_events(records: DataFrame, keep: Sequence[str] = ("topic_partition", "
     return fields.select(*out)
 
 
-def is_valid(df: DataFrame | None = None):
+def is_valid() -> Column:
     """The pre-watermark rule: positive type id and positive latency (tool calls unchecked)."""
     return (F.col("type_id") > 0) & (F.col("latency_ms") > 0)
 
@@ -89,8 +90,6 @@ def unknown_events(events: DataFrame, dimension: Snapshot) -> DataFrame:
 def event_time_texts(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object with a string ``event_time``, with that
     text and the instant it denotes under the strict rule (null when rejected)."""
-    from fleetlens.functions.json_fields import is_json_object, is_json_string
-
     variant = records.select("topic_partition", "record_offset",
                              F.explode(F.array(parse_json_text(F.col("value")))).alias("_v"))
     texts = variant.where(is_json_object(F.col("_v")) & is_json_string(F.col("_v"), "event_time"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import MICROS_PER_MINUTE, window_start
+from fleetlens.functions.numbers import round_tenth
+from fleetlens.functions.times import MICROS_PER_MINUTE, hhmm_label
 from fleetlens.operators import events as ev
 from fleetlens.operators.lateness import with_window_columns
-from fleetlens.operators.windows import window_metrics
 from fleetlens.plans import inputs
 from fleetlens.plans.telemetry import known_events
+from fleetlens.session import fresh_dir
 
 
 def _known_windowed(spark, data_dir, minutes=1):
@@ -124,8 +125,6 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the quarantine table (partitioned by reason) and return it."""
-    from fleetlens.session import fresh_dir
-
     out = out_path or fresh_dir(spark, "quarantine")
     rejected_records(spark, data_dir).write.mode("overwrite").partitionBy("reason").parquet(out)
     return spark.read.parquet(out).select("topic_partition", "record_offset", "broker_ts", "record_key",
@@ -170,9 +169,6 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_window_metrics(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """One-minute metrics with an approximate median of tool calls (rank error 1/accuracy)."""
-    from fleetlens.functions.numbers import round_tenth
-    from fleetlens.functions.times import hhmm_label
-
     k = _known_windowed(spark, data_dir)
     per = k.groupBy("window_start", "type_id").agg(
         round_tenth(F.avg("latency_ms")).alias("avg_latency_ms"),

@@ -107,7 +107,6 @@ def test_builtin_watermark_variant_keeps_same_batch_records(spark, small_dir):
     emits exactly the windows the final watermark closes."""
     from datetime import timedelta
 
-    from fleetlens.operators import events as ev
     from fleetlens.plans import telemetry
     from fleetlens.session import fresh_dir
     from fleetlens.sources.topics import table_path

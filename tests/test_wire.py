@@ -1,5 +1,4 @@
 import json
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
