@@ -2,17 +2,17 @@
 
 Arrival order is (broker_ts, topic_partition, record_offset).  A running value
 over that order is split into levels whose group sizes are bounded by time
-resolution and topic layout rather than by data volume:
+resolution rather than by data volume:
 
-  level 0: records of one partition in one broker millisecond, ordered by offset
-  level 1: (millisecond, partition) groups within one broker second
+  level 0: records of one broker millisecond, ordered by partition and offset
+  level 1: milliseconds within one broker second
   level 2: seconds within one broker minute
   level 3: minutes, over the whole span (one row per minute)
 
-Each level computes the aggregate of the groups strictly before each entry; the
-carries are joined back down and combined.  A hot partition or a burst second is
-split by the finer levels, so no task sees more than one partition-millisecond of
-records at level 0.
+Each level computes the aggregate of the entries strictly before each entry in
+its group; the carries are joined back down and combined.  Only level 0 shuffles
+every record; level 1 has one row per occupied millisecond, so its size is set by
+the time span, and a hot partition or a burst second is split by milliseconds.
 """
 
 from __future__ import annotations
@@ -38,18 +38,18 @@ def _prefix(df: DataFrame, value: str | None, kind: str, out: str) -> DataFrame:
         roll = F.sum
         merge = lambda a, b: F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
 
-    rows = df.withColumn("_p0", leaf().over(_before([TS, PART], [OFF])))
-    t1 = (rows.groupBy(TS, PART).agg(leaf().alias("_m1"))
+    rows = df.withColumn("_p0", leaf().over(_before([TS], [PART, OFF])))
+    t1 = (rows.groupBy(TS).agg(leaf().alias("_m1"))
           .withColumn("_sec", F.date_trunc("second", F.col(TS))))
-    t1 = t1.withColumn("_p1", roll("_m1").over(_before(["_sec"], [TS, PART])))
+    t1 = t1.withColumn("_p1", roll("_m1").over(_before(["_sec"], [TS])))
     t2 = (t1.groupBy("_sec").agg(roll("_m1").alias("_m2"))
           .withColumn("_min", F.date_trunc("minute", F.col("_sec"))))
     t2 = t2.withColumn("_p2", roll("_m2").over(_before(["_min"], ["_sec"])))
     t3 = t2.groupBy("_min").agg(roll("_m2").alias("_m3"))
     t3 = t3.withColumn("_p3", roll("_m3").over(_before([], ["_min"])))
     c2 = t2.join(t3.select("_min", "_p3"), "_min").select("_sec", merge("_p2", "_p3").alias("_c2"))
-    c1 = t1.join(c2, "_sec").select(TS, PART, merge("_p1", "_c2").alias("_c1"))
-    joined = rows.join(c1, [TS, PART])
+    c1 = t1.join(c2, "_sec").select(TS, merge("_p1", "_c2").alias("_c1"))
+    joined = rows.join(c1, [TS])
     return joined.withColumn(out, merge("_p0", "_c1")).drop("_p0", "_c1")
 
 
