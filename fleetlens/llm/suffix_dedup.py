@@ -297,7 +297,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK, max_pieces: int =
         partial(_blocks, block_bytes), "block long, doc_ids array<long>, ends array<long>, text binary"))
     places = blocks.count() or 1
     offered = blocks.mapInArrow(partial(_offered, places), "block long, place long, keys binary, pieces binary")
-    marked = pinned(offered.groupBy("place").applyInArrow(partial(_marked, max_pieces), "block long, place long, marks binary")
+    marked = pinned(offered.groupBy("place").applyInArrow(lambda rows: _marked(max_pieces, rows), "block long, place long, marks binary")
                     .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "marks"))).alias("marks")))
     known = blocks.join(marked, "block", "left").withColumn("marks", F.coalesce("marks", F.array().cast(marked.schema["marks"].dataType)))
     sent = known.mapInArrow(partial(_sent, places), "block long, place long, sizes binary, least binary, texts binary")
