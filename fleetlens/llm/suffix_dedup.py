@@ -24,8 +24,10 @@ from fleetlens.llm.suffix_sort import suffix_ranks
 LENGTH = 50
 # Bytes of the substrings whose least hash is a passage's key.
 GRAM = 16
-# Bytes of text that are worked on at once; also the text behind each meeting place.
+# Bytes of text that are worked on at once.
 BLOCK = 1 << 22
+# Meeting places for each block: what one of them sorts should fit a processor's cache.
+PLACES = 4
 STRIDE = 1 << 20
 # Different pieces with one key beyond which its passages are spread by their whole content.
 MAX_PIECES = 4096
@@ -90,11 +92,15 @@ class Block:
         self.keys, self.key_of = np.unique(self.key, return_inverse=True)
 
     def offers(self) -> np.ndarray:
-        """How many different pieces each key has here, by their first and last bytes (255 at most)."""
+        """How many different pieces each key has here, by their first and last bytes.
+
+        A long piece, such as a run of one letter, counts as several; 65,535 is the most.
+        """
         words = _words(self.text)
         look = _mixed(self.key, words[self.start], words[self.start + self.count + LENGTH - 9])
         _, one = np.unique(look, return_index=True)
-        return np.minimum(np.bincount(self.key_of[one], minlength=len(self.keys)), 255).astype(np.uint8)
+        pieces = np.bincount(self.key_of[one], 1 + self.count[one] // LENGTH, len(self.keys))
+        return np.minimum(pieces, 65535).astype(np.uint16)
 
     def share(self, marks: np.ndarray) -> None:
         """Keep the runs whose key stands in several documents; ``marks`` tells of other blocks.
@@ -123,15 +129,13 @@ class Block:
         self.piece_key = np.zeros(len(number), np.uint64)
         self.piece_key[self.piece] = self.key
 
-    def covered(self, earlier: list[np.ndarray]) -> np.ndarray:
+    def covered(self, earlier: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Which bytes stand in a passage of an earlier document.
 
-        ``earlier`` tells for each piece which of its passages a document before ``least`` has.
+        ``earlier`` tells, from place ``at`` on for each piece, which of its passages a document
+        before ``least`` has.
         """
-        counts = np.array([len(t) - LENGTH + 1 for t in self.texts], np.int64)
-        flags = np.concatenate([*earlier, np.zeros(0, bool)])
-        at = (np.cumsum(counts) - counts)[self.piece]
-        gone = flags[_places(at, self.count)] | np.repeat(self.ids[self.doc] > self.least[self.piece], self.count)
+        gone = earlier[_places(at[self.piece], self.count)] | np.repeat(self.ids[self.doc] > self.least[self.piece], self.count)
         start = _places(self.start, self.count)[gone]
         change = np.bincount(start, minlength=len(self.text) + 1) - np.bincount(start + LENGTH, minlength=len(self.text) + 1)
         return np.cumsum(change)[:-1] > 0
@@ -212,7 +216,7 @@ def _marked(max_pieces: int, rows: pa.Table) -> pa.Table:
     """For each key of each block: 1 if other blocks have it too, 2 if it is to be spread."""
     lists = rows["keys"].to_pylist()
     keys, of = np.unique(np.frombuffer(b"".join(lists), np.uint32), return_inverse=True)
-    pieces = np.bincount(of, np.frombuffer(b"".join(rows["pieces"].to_pylist()), np.uint8), len(keys))
+    pieces = np.bincount(of, np.frombuffer(b"".join(rows["pieces"].to_pylist()), np.uint16), len(keys))
     marks = np.where(pieces > max_pieces, 2, np.bincount(of, minlength=len(keys)) > 1).astype(np.uint8)[of]
     cut = np.cumsum([0, *(len(x) // 4 for x in lists)])
     return pa.table({"block": rows["block"], "place": rows["place"], "marks": pa.array([marks[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())})
@@ -265,13 +269,13 @@ def _removed(places, batches):
         for row in batch.to_pylist():
             block = _shared(places, row)
             order, _, cut = _by_place(block.piece_key, places)
-            earlier = [None] * len(order)
-            for a, b, answer in zip(cut, cut[1:], row["earlier"] or []):
-                ends = np.cumsum([len(block.texts[i]) - LENGTH + 1 for i in order[a:b]])
-                flags = np.unpackbits(np.frombuffer(answer["earlier"], np.uint8), count=int(ends[-1])).astype(bool)
-                for i, own in zip(order[a:b], np.split(flags, ends[:-1])):
-                    earlier[i] = own
-            covered, text = block.covered(earlier), np.frombuffer(block.text, np.uint8)
+            ends = np.cumsum([0, *(len(block.texts[i]) - LENGTH + 1 for i in order)])
+            at = np.empty(len(order), np.int64)
+            at[order] = ends[:-1]
+            flags = [np.unpackbits(np.frombuffer(answer["earlier"], np.uint8), count=n)
+                     for answer, n in zip(row["earlier"] or [], np.diff(ends[cut]).tolist())]
+            covered = block.covered(np.concatenate([*flags, np.zeros(0, np.uint8)]).astype(bool), at)
+            text = np.frombuffer(block.text, np.uint8)
             spans, kept = [], []
             for start, end in zip([0, *block.ends[:-1]], block.ends):
                 own = covered[start:end]
@@ -295,7 +299,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK, max_pieces: int =
     importable(docs.sparkSession)
     blocks = pinned(docs.select("doc_id", "text").mapInArrow(
         partial(_blocks, block_bytes), "block long, doc_ids array<long>, ends array<long>, text binary"))
-    places = blocks.count() or 1
+    places = PLACES * blocks.count() or 1
     offered = blocks.mapInArrow(partial(_offered, places), "block long, place long, keys binary, pieces binary")
     marked = pinned(offered.groupBy("place").applyInArrow(lambda rows: _marked(max_pieces, rows), "block long, place long, marks binary")
                     .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "marks"))).alias("marks")))
