@@ -20,7 +20,7 @@ from fleetlens.llm.batches import WORD, importable, pinned, read, same
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 # Documents that one task balances at once.
-BLOCK = 20_000
+BLOCK = 2_000
 SEED = 17
 
 
