@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 
 
 def parse_json_text(text: Column) -> Column:
-    """JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; null when the text is not one valid JSON value.
+
+    Spark's parser ignores whatever follows the first value.  So the text is read as the
+    first element of an array whose second is a hash of the text: anything after the value
+    would move that hash away.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(pair), whole)[0]
 
 
 def field_int(variant: Column, field: str) -> Column:
     """A top-level field as a 32-bit integer, null when it does not convert."""
-    return F.try_variant_get(variant, f"$.{field}", "int")
+    # The conversion trims control characters as if they were white space.
+    controls = F.coalesce(field_string(variant, field).rlike(r"[\x00-\x08\x0E-\x1B\x7F]"), F.lit(False))
+    return F.when(~controls, F.try_variant_get(variant, f"$.{field}", "int"))
 
 
 def field_double(variant: Column, field: str) -> Column:

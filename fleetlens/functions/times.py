@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted event time text: yyyy-M-dTH:m:s.fZ with a four-digit year, one or two
 # digits for the other fields, 1 to 6 fraction digits, and T and Z in either case.
-ISO_UTC_PATTERN = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-                   r"\.[0-9]{1,6}[Zz]$")
+# There is no year 0000, and nothing may follow, not even a line end.
+ISO_UTC_PATTERN = (r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+                   r"\.[0-9]{1,6}[Zz]\z")
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 

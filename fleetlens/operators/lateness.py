@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import MICROS_PER_MINUTE, window_start
@@ -44,50 +43,53 @@ class LatenessIndex:
     cutoffs: DataFrame          # delay_seconds, window_end_us, closed_by
     rows: int
     minutes: int
-    max_event_ts: datetime | None   # greatest valid event time, prior batches included
-    prior_max_event_ts: datetime | None
+    max_event_us: int | None    # greatest valid event time (epoch microseconds), prior batches included
+    prior_max_event_us: int | None
 
-    def final_watermark(self, delay_seconds: int) -> datetime | None:
-        if self.max_event_ts is None:
+    def final_watermark(self, delay_seconds: int) -> Column | None:
+        """The instant up to which windows are closed; null before any valid record."""
+        if self.max_event_us is None:
             return None
-        return self.max_event_ts - timedelta(seconds=delay_seconds)
+        return F.timestamp_micros(F.lit(self.max_event_us - delay_seconds * 1_000_000))
 
 
 def build_index(valid: DataFrame, minutes: int = 1, delays_seconds: Sequence[int] = (90,),
-                prior_max_event_ts: datetime | None = None) -> LatenessIndex:
+                prior_max_event_us: int | None = None) -> LatenessIndex:
     """Index the valid records (all type ids: unknown types advance the watermark too).
 
-    ``prior_max_event_ts`` is the greatest event time of records that arrived before
+    ``prior_max_event_us`` is the greatest event time of records that arrived before
     all of ``valid`` (the state a stream carries between micro-batches).
     """
     width = minutes * MICROS_PER_MINUTE
-    us = F.unix_micros(F.col("event_ts"))
+    # Delays and windows are whole seconds, so one row for each event second is enough.
+    second = F.floor(F.unix_micros("event_ts") / 1_000_000) * 1_000_000
+    seconds = valid.groupBy(second.alias("_second")).agg(
+        F.min(arrival()).alias("_arrival"), F.max(F.unix_micros("event_ts")).alias("_us"))
+    us = F.col("_second")
     end_us = us - F.pmod(us, F.lit(width)) + F.lit(width)
     entries = []
     for d in delays_seconds:
         shifted = us - F.lit(int(d) * 1_000_000)
         cell = shifted - F.pmod(shifted, F.lit(width))
         entries.append(F.struct(F.lit(int(d)).alias("delay_seconds"), cell.alias("key"),
-                                F.lit(0).alias("kind"), arrival().alias("arrival")))
+                                F.lit(0).alias("kind"), F.col("_arrival").alias("arrival")))
         entries.append(F.struct(F.lit(int(d)).alias("delay_seconds"), end_us.alias("key"),
                                 F.lit(1).alias("kind"), F.lit(None).cast(
                                     "struct<broker_ts:timestamp,topic_partition:int,record_offset:bigint>"
                                 ).alias("arrival")))
-    exploded = valid.select(F.explode(F.array(*entries)).alias("e"), us.alias("_us")).select("e.*", "_us")
+    exploded = seconds.select(F.explode(F.array(*entries)).alias("e"), "_us").select("e.*", "_us")
     cells = exploded.groupBy("delay_seconds", "key", "kind").agg(
         F.min("arrival").alias("first_arrival"), F.max("_us").alias("max_us"))
     work_root(valid.sparkSession)
     cells = cells.checkpoint(eager=True)
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max("max_us").alias("m")).first()
-    max_ts = None if stats.m is None else datetime(1970, 1, 1) + timedelta(microseconds=int(stats.m))
-    if prior_max_event_ts is not None:
-        max_ts = prior_max_event_ts if max_ts is None else max(max_ts, prior_max_event_ts)
+    max_us = max((us for us in (stats.m, prior_max_event_us) if us is not None), default=None)
     w = (Window.partitionBy("delay_seconds").orderBy(F.desc("key"), F.asc("kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cutoffs = (cells.withColumn("closed_by", F.min("first_arrival").over(w))
                .where(F.col("kind") == 1)
                .select("delay_seconds", F.col("key").alias("window_end_us"), "closed_by"))
-    return LatenessIndex(cutoffs, int(stats.n), minutes, max_ts, prior_max_event_ts)
+    return LatenessIndex(cutoffs, int(stats.n), minutes, max_us, prior_max_event_us)
 
 
 def flag_late(rows: DataFrame, index: LatenessIndex) -> DataFrame:
@@ -100,9 +102,8 @@ def flag_late(rows: DataFrame, index: LatenessIndex) -> DataFrame:
     keyed = rows.withColumn("_end_us", us - F.pmod(us, F.lit(width)) + F.lit(width))
     joined = keyed.join(cut, keyed["_end_us"] == cut["window_end_us"], "inner")
     late = F.coalesce(F.col("closed_by") < arrival(), F.lit(False))
-    if index.prior_max_event_ts is not None:
-        prior_us = int((index.prior_max_event_ts - datetime(1970, 1, 1)) / timedelta(microseconds=1))
-        late = late | (F.col("_end_us") <= F.lit(prior_us) - F.col("delay_seconds") * F.lit(1_000_000))
+    if index.prior_max_event_us is not None:
+        late = late | (F.col("_end_us") <= F.lit(index.prior_max_event_us) - F.col("delay_seconds") * F.lit(1_000_000))
     return joined.withColumn("late", late).drop("_end_us", "window_end_us", "closed_by")
 
 

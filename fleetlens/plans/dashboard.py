@@ -126,17 +126,17 @@ def metric_names_not_in_dimension(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
+def dashboard_refresh(spark: SparkSession, data_dir: str, max_rows: int | None = None,
                       last_n: int = DEFAULT_LAST_N, show: str | None = DEFAULT_SHOW) -> DataFrame:
-    """One refresh of the dashboard, all panels from one retained snapshot.
+    """One refresh of the dashboard, all panels from one snapshot.
 
-    The replayed topic is cut to the retained history (``max_rows`` latest rows),
-    pinned once, and every panel is derived from it: the type chips (before any
+    The replayed topic (its ``max_rows`` latest rows, if given) is pinned once, and every panel is derived from it: the type chips (before any
     filter), the status counts, both series and the latest table.  The result is
     one long table with a ``panel`` column.
     """
     work_root(spark)
-    retained = views.retain_recent(_decoded(spark, data_dir), max_rows).checkpoint(eager=True)
+    rows = _decoded(spark, data_dir)
+    retained = (rows if max_rows is None else views.retain_recent(rows, max_rows)).checkpoint(eager=True)
     view = views.dashboard_view(retained, last_n, views.split_show_list(show)).checkpoint(eager=True)
     names = views.split_show_list(show) or [r.type_name for r in
                                             views.type_chips(retained).select("type_name").collect()]

@@ -3,8 +3,6 @@ open windows and the watermark's lag behind broker time."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def strict_metrics(spark: SparkSession, data_dir: str, window_minutes: int = 1,
     final = index.final_watermark(delay_seconds)
     if final is None:
         return metrics.limit(0)
-    return closed_windows(metrics, F.lit(final), window_minutes)
+    return closed_windows(metrics, final, window_minutes)
 
 
 def telemetry_metrics_replay_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +89,28 @@ def lateness_by_delay_setting(spark: SparkSession, data_dir: str,
                       "known_events", (F.col("late_events") / F.col("known_events")).alias("late_share"))
 
 
+def late_share_per_type(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Per known type, the share of its valid records that the stream drops as late: producers
+    with wrong clocks stand out."""
+    work_root(spark)
+    valid = inputs.valid(spark, data_dir).checkpoint(eager=True)
+    known = ev.known_events(valid, inputs.dimension(spark, data_dir))
+    per = flag_late(known, build_index(valid, 1, [delay_seconds])).groupBy("type_id", "type_name").agg(
+        F.count(F.lit(1)).alias("known_events"), F.count_if("late").alias("late_events"))
+    return per.withColumn("late_share", F.col("late_events") / F.col("known_events"))
+
+
 def unclosed_windows(spark: SparkSession, data_dir: str,
                      delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Windows still open when the input ends, with their pending known-type records."""
     dim = inputs.dimension(spark, data_dir)
     valid = inputs.valid(spark, data_dir)
-    final = valid.agg(F.max("event_ts").alias("m")).first().m
+    latest = valid.agg(F.unix_micros(F.max("event_ts")).alias("us")).first().us
     known = with_window_columns(ev.known_events(valid, dim), 1)
     counts = known.groupBy("window_start", "type_id").agg(F.count(F.lit(1)).alias("pending_events"))
     counts = counts.withColumn("window_end", window_end(F.col("window_start"), 1))
-    if final is not None:
-        counts = counts.where(F.col("window_end") > F.lit(final - timedelta(seconds=delay_seconds)))
+    if latest is not None:
+        counts = counts.where(F.unix_micros("window_end") > latest - delay_seconds * 1_000_000)
     return counts.select("window_start", "window_end", "type_id", "pending_events")
 
 

@@ -57,8 +57,9 @@ def write_metrics_table(metrics: DataFrame, path: str) -> None:
 def telemetry_metrics_backfill_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Run the one-minute backfill into a metrics table and return the table."""
     out = out_path or fresh_dir(spark, "metrics_backfill")
-    write_metrics_table(backfill_metrics(spark, data_dir, 1), out)
-    return tables.read_table(spark, out).select(
+    metrics = backfill_metrics(spark, data_dir, 1)
+    write_metrics_table(metrics, out)
+    return tables.read_table(spark, out, metrics.schema).select(
         "window_start", "type_id", "type_name", "time", "avg_latency_ms", "median_tool_calls_count")
 
 

@@ -126,8 +126,9 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the quarantine table (partitioned by reason) and return it."""
     out = out_path or fresh_dir(spark, "quarantine")
-    rejected_records(spark, data_dir).write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select("topic_partition", "record_offset", "broker_ts", "record_key",
+    rejected = rejected_records(spark, data_dir)
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out).select("topic_partition", "record_offset", "broker_ts", "record_key",
                                           "value", "reason")
 
 

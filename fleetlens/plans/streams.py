@@ -24,7 +24,7 @@ def metrics_stream(spark: SparkSession, data_dir: str, window_minutes: int = 1,
     dim = inputs.dimension(spark, data_dir)
     out = out_dir or fresh_dir(spark, f"metrics_stream_{window_minutes}m")
     job = MetricsStreamJob(spark, dim, out, f"{out}/_checkpoint", window_minutes, delay_seconds)
-    source = stream_records(spark, table_path(data_dir, inputs.EVENTS_TABLE), schemas.EVENT_RECORD, 1)
+    source = stream_records(spark, table_path(data_dir, inputs.EVENTS_TABLE), schemas.EVENT_RECORD)
     table = run_to_end(job, source)
     return table.select("window_start", "type_id", "type_name", "time", "avg_latency_ms",
                         "median_tool_calls_count")
@@ -35,6 +35,13 @@ def telemetry_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_stream(spark, data_dir, 1, 90)
 
 
+def metrics_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job and return the wire messages that it published, one for each closed window."""
+    out = fresh_dir(spark, "metrics_publish")
+    metrics_stream(spark, data_dir, out_dir=out)
+    return spark.read.schema("value STRING").parquet(f"{out}/messages")
+
+
 def metrics_five_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job redeployed with five-minute windows."""
     return metrics_stream(spark, data_dir, 5, 90)
@@ -64,6 +71,6 @@ def metrics_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     out = fresh_dir(spark, "metrics_tail")
     tail = MetricsTopicTail(spark, out, f"{out}/_checkpoint")
-    source = stream_records(spark, table_path(data_dir, inputs.METRICS_TABLE), schemas.METRIC_RECORD, 1)
+    source = stream_records(spark, table_path(data_dir, inputs.METRICS_TABLE), schemas.METRIC_RECORD)
     ingest.wait(tail.start(source))
     return tail.rows()

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.session import work_root
 
@@ -27,17 +28,10 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def _aligned(stored: DataFrame, new: DataFrame, partition_col: str) -> DataFrame:
-    """Stored rows with the partition column in the new rows' type (folder names are
-    read back with inferred types, e.g. '07' as 7)."""
-    return stored.withColumn(partition_col, F.col(partition_col).cast(new.schema[partition_col].dataType))
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``.  The schema is declared: a table without rows has no file to
+    take it from, and partition folders such as '07' would be read back as numbers."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -52,16 +46,16 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     upd = updates.withColumn(partition_col, partition_expr)
     if not path_exists(spark, path):
         write_partitions(upd, path, partition_col)
-        return read_table(spark, path)
-    stored = _aligned(read_table(spark, path), upd, partition_col)
+        return read_table(spark, path, upd.schema)
+    stored = read_table(spark, path, upd.schema)
     touched = upd.select(partition_col).distinct()
-    stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
+    stored_touched = stored.join(touched, partition_col, "left_semi")
     survivors = stored_touched.join(upd.select(*keys), keys, "left_anti")
     merged = survivors.unionByName(upd.select(*stored.columns))
     work_root(spark)
     merged = merged.checkpoint(eager=True)
     write_partitions(merged, path, partition_col)
-    return read_table(spark, path)
+    return read_table(spark, path, upd.schema)
 
 
 def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
@@ -73,9 +67,9 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequenc
     new = rows.withColumn(partition_col, partition_expr)
     cols = [c for c in new.columns if c not in keys]
     if path_exists(spark, path):
-        stored = _aligned(read_table(spark, path), new, partition_col)
+        stored = read_table(spark, path, new.schema)
         touched = new.select(partition_col).distinct()
-        candidates = stored.join(F.broadcast(touched), partition_col, "left_semi").unionByName(
+        candidates = stored.join(touched, partition_col, "left_semi").unionByName(
             new.select(*stored.columns))
     else:
         candidates = new
@@ -84,4 +78,4 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequenc
     work_root(spark)
     latest = latest.checkpoint(eager=True)
     write_partitions(latest, path, partition_col)
-    return read_table(spark, path)
+    return read_table(spark, path, new.schema)

@@ -77,9 +77,9 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
                    kafka_servers: str | None = None, topic: str | None = None) -> None:
-    """Write key/value messages to files or, given servers and a topic, to Kafka."""
+    """Write messages (value, and a key if there is one) to files or, given servers and a topic, to Kafka."""
     if kafka_servers:
-        (messages.select(F.col("key"), F.col("value")).write.format("kafka")
+        (messages.select(*(c for c in ("key", "value") if c in messages.columns)).write.format("kafka")
          .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
         return
     messages.write.mode("overwrite").format(fmt).save(path)

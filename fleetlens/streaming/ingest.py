@@ -13,6 +13,9 @@ from fleetlens.sources.dimension import Snapshot
 RAW_COLUMNS = ("topic_partition", "record_offset", "broker_ts", "record_key", "value")
 CLEAN_COLUMNS = ("topic_partition", "record_offset", "type_id", "type_name", "event_ts",
                  "latency_ms", "tool_calls")
+LANDED_TYPES = {
+    "topic_partition": "INT", "record_offset": "BIGINT", "broker_ts": "TIMESTAMP", "record_key": "STRING", "value": "STRING",
+    "type_id": "INT", "type_name": "STRING", "event_ts": "TIMESTAMP", "latency_ms": "INT", "tool_calls": "INT"}
 
 
 def start_raw_ingest(source: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True):
@@ -46,4 +49,6 @@ def wait(query) -> None:
 
 
 def read_landed(spark: SparkSession, out_path: str, columns) -> DataFrame:
-    return spark.read.parquet(out_path).select(*columns)
+    """What a landing stream wrote; a stream that met no rows gives an empty table."""
+    schema = ", ".join(f"{name} {LANDED_TYPES[name]}" for name in columns)
+    return spark.read.schema(schema).parquet(out_path).select(*columns)

@@ -18,13 +18,12 @@ Every output of micro-batch N (metric rows, wire messages, state) is written to
 folders named for N with overwrite, and batch N reads the state of batch N-1, so
 a batch replayed after a failure rewrites the same result: a restart from the
 checkpoint emits no window twice and loses none.  Micro-batches must follow
-arrival order (file sources: one file per trigger, files in arrival order).
+each other in arrival order; within one, the files of a topic table may stand in any order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +36,11 @@ from fleetlens.operators import events as ev
 from fleetlens.operators.lateness import build_index, flag_late
 from fleetlens.sources.dimension import Snapshot
 from fleetlens.sources.tables import path_exists
-from fleetlens.sources.topics import spread
+from fleetlens.sources.topics import spread, write_messages
 from fleetlens.session import prepare_session, work_root
 
 PENDING_SCHEMA = "window_start TIMESTAMP, type_id INT, tool_calls INT, n BIGINT, latency_sum BIGINT"
-PROGRESS_SCHEMA = "max_event_ts TIMESTAMP, records BIGINT, late_dropped BIGINT"
+PROGRESS_SCHEMA = "max_event_us BIGINT, records BIGINT, late_dropped BIGINT"
 
 
 @dataclass
@@ -51,7 +50,8 @@ class MetricsStreamJob:
     ``source`` is a streaming DataFrame of event records (see ``sources.topics``);
     outputs go under ``out_dir``: ``metrics`` (the metrics table), ``messages`` (the
     wire JSON for the metrics topic), ``late`` (records dropped as late, counted per
-    batch) and ``_state``.
+    batch) and ``_state``.  With ``kafka_servers`` and ``metrics_topic`` the messages also go
+    to that topic, at least once.
     """
 
     spark: SparkSession
@@ -60,18 +60,22 @@ class MetricsStreamJob:
     checkpoint_dir: str
     window_minutes: int = 1
     delay_seconds: int = 90
+    kafka_servers: str | None = None
+    metrics_topic: str | None = None
 
     # ---- state ---------------------------------------------------------------
     def _path(self, kind: str, batch_id: int) -> str:
         return f"{self.out_dir}/{kind}/batch_id={batch_id}"
 
     def _prior(self, batch_id: int):
-        if batch_id == 0 or not path_exists(self.spark, self._path("_state/progress", batch_id - 1)):
+        if batch_id > 0 and not path_exists(self.spark, self._path("_state/progress", batch_id - 1)):
+            raise RuntimeError(f"the state of batch {batch_id - 1} is missing from {self.out_dir}: open windows would be lost")
+        if batch_id == 0:
             return None, self.spark.createDataFrame([], PENDING_SCHEMA)
         prev = self.spark.read.schema(PROGRESS_SCHEMA).parquet(
             self._path("_state/progress", batch_id - 1)).first()
         pending = self.spark.read.schema(PENDING_SCHEMA).parquet(self._path("_state/pending", batch_id - 1))
-        return (prev.max_event_ts if prev else None), pending
+        return (prev.max_event_us if prev else None), pending
 
     # ---- one micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,26 +96,28 @@ class MetricsStreamJob:
             F.sum("n").alias("n"), F.sum("latency_sum").alias("latency_sum"))
         merged = merged.checkpoint(eager=True)
 
-        max_ts = index.max_event_ts
-        if max_ts is None:
+        final = index.final_watermark(self.delay_seconds)
+        if final is None:
             closed, still_open = merged.limit(0), merged
         else:
-            final = F.lit(max_ts - timedelta(seconds=self.delay_seconds))
             end = window_end(F.col("window_start"), self.window_minutes)
             closed, still_open = merged.where(end <= final), merged.where(end > final)
 
         metrics = self.finish(closed)
         metrics.write.mode("overwrite").parquet(self._path("metrics", batch_id))
-        (metrics.select(metric_message_value(F.col("time"), F.col("type_name"), F.col("avg_latency_ms"),
-                                             F.col("median_tool_calls_count")).alias("value"))
-         .write.mode("overwrite").parquet(self._path("messages", batch_id)))
+        messages = metrics.select(metric_message_value(F.col("time"), F.col("type_name"), F.col("avg_latency_ms"),
+                                                       F.col("median_tool_calls_count")).alias("value"))
+        write_messages(messages, self._path("messages", batch_id))
+        if self.kafka_servers:
+            write_messages(spark.read.schema("value STRING").parquet(self._path("messages", batch_id)), "",
+                           kafka_servers=self.kafka_servers, topic=self.metrics_topic)
         (flagged.where(F.col("late")).select("topic_partition", "record_offset", "type_id", "event_ts",
                                              "window_start")
          .write.mode("overwrite").parquet(self._path("late", batch_id)))
         still_open.write.mode("overwrite").parquet(self._path("_state/pending", batch_id))
         late_count = flagged.where(F.col("late")).count()
         records = parsed.count()
-        spark.createDataFrame([(max_ts, records, late_count)], PROGRESS_SCHEMA).write.mode(
+        spark.createDataFrame([(index.max_event_us, records, late_count)], PROGRESS_SCHEMA).write.mode(
             "overwrite").parquet(self._path("_state/progress", batch_id))
 
     def finish(self, closed: DataFrame) -> DataFrame:

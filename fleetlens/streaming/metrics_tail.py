@@ -34,7 +34,9 @@ class MetricsTopicTail:
         prepare_session(self.spark)
         start = 0
         prev = self._path("_progress", batch_id - 1)
-        if batch_id > 0 and path_exists(self.spark, prev):
+        if batch_id > 0:
+            if not path_exists(self.spark, prev):
+                raise RuntimeError(f"the progress of batch {batch_id - 1} is missing from {self.out_dir}: numbering would restart")
             start = self.spark.read.schema(PROGRESS_SCHEMA).parquet(prev).first().last_seq or 0
         typed = decode_metric_records(batch, with_status=True)
         numbered = arrival_seq(typed.where(F.col("decoded")).drop("decoded"), "seq")
