@@ -16,7 +16,7 @@ sort of the records is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,11 +54,13 @@ class LatenessIndex:
 
 
 def build_index(valid: DataFrame, minutes: int = 1, delays_seconds: Sequence[int] = (90,),
-                prior_max_event_us: int | None = None) -> LatenessIndex:
+                prior_max_event_us: int | None = None,
+                store: Callable[[DataFrame], DataFrame] | None = None) -> LatenessIndex:
     """Index the valid records (all type ids: unknown types advance the watermark too).
 
     ``prior_max_event_us`` is the greatest event time of records that arrived before
-    all of ``valid`` (the state a stream carries between micro-batches).
+    all of ``valid`` (the state a stream carries between micro-batches).  ``store`` keeps the
+    index's rows; by default they are checkpointed.
     """
     width = minutes * MICROS_PER_MINUTE
     # Delays and windows are whole seconds, so one row for each event second is enough.
@@ -81,7 +83,7 @@ def build_index(valid: DataFrame, minutes: int = 1, delays_seconds: Sequence[int
     cells = exploded.groupBy("delay_seconds", "key", "kind").agg(
         F.min("arrival").alias("first_arrival"), F.max("_us").alias("max_us"))
     work_root(valid.sparkSession)
-    cells = cells.checkpoint(eager=True)
+    cells = store(cells) if store else cells.checkpoint(eager=True)
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max("max_us").alias("m")).first()
     max_us = max((us for us in (stats.m, prior_max_event_us) if us is not None), default=None)
     w = (Window.partitionBy("delay_seconds").orderBy(F.desc("key"), F.asc("kind"))

@@ -13,6 +13,7 @@ Each level computes the aggregate of the entries strictly before each entry in
 its group; the carries are joined back down and combined.  Only level 0 shuffles
 every record; level 1 has one row per occupied millisecond, so its size is set by
 the time span, and a hot partition or a burst second is split by milliseconds.
+That table is pinned, so the input is read twice: once for it and once for the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import work_root
+
 TS, PART, OFF = "broker_ts", "topic_partition", "record_offset"
 
 
@@ -39,7 +42,8 @@ def _prefix(df: DataFrame, value: str | None, kind: str, out: str) -> DataFrame:
         merge = lambda a, b: F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
 
     rows = df.withColumn("_p0", leaf().over(_before([TS], [PART, OFF])))
-    t1 = (rows.groupBy(TS).agg(leaf().alias("_m1"))
+    work_root(df.sparkSession)
+    t1 = (df.groupBy(TS).agg(leaf().alias("_m1")).checkpoint(eager=True)
           .withColumn("_sec", F.date_trunc("second", F.col(TS))))
     t1 = t1.withColumn("_p1", roll("_m1").over(_before(["_sec"], [TS])))
     t2 = (t1.groupBy("_sec").agg(roll("_m1").alias("_m2"))

@@ -12,6 +12,7 @@ from fleetlens.operators import dimension as dimops
 from fleetlens.plans import inputs
 from fleetlens.session import fresh_dir, prepare_session
 from fleetlens.sources.dimension import check_dimension, read_dimension
+from fleetlens.sources.tables import path_exists
 from fleetlens.sources.topics import table_path
 
 
@@ -28,12 +29,6 @@ def _updates(spark, data_dir) -> DataFrame:
     return spark.read.schema(schemas.AGENT_TYPE_UPDATES).parquet(table_path(data_dir, inputs.UPDATES_TABLE))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 @dataclass(frozen=True)
 class SeedResult:
     snapshot: DataFrame     # the new dimension, read back from where it was written
@@ -51,7 +46,7 @@ def seed_dimension(spark: SparkSession, updates: DataFrame, current_path: str |
     """
     if current_path and current_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("the new snapshot must not overwrite the one being read")
-    if current_path and _path_exists(spark, current_path):
+    if current_path and path_exists(spark, current_path):
         current = read_dimension(spark, current_path)
     else:
         current = spark.createDataFrame([], schemas.AGENT_TYPES)

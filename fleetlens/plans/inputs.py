@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators.events import parse_events, valid_events
 from fleetlens.session import prepare_session
 from fleetlens.sources.dimension import Snapshot, load_snapshot
-from fleetlens.sources.topics import read_event_records, read_metric_records, table_path
+from fleetlens.sources.topics import read_event_records, read_metric_records, spread, table_path
 
 EVENTS_TABLE = "agent_messages"
 METRICS_TABLE = "metric_records"
@@ -15,9 +15,11 @@ DIMENSION_TABLE = "agent_types"
 UPDATES_TABLE = "agent_type_updates"
 
 
-def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_records(spark: SparkSession, data_dir: str, to_parse: bool = True) -> DataFrame:
+    """The event topic's records, over all cores if their text is to be parsed."""
     prepare_session(spark)
-    return read_event_records(spark, table_path(data_dir, EVENTS_TABLE))
+    records = read_event_records(spark, table_path(data_dir, EVENTS_TABLE))
+    return spread(records) if to_parse else records
 
 
 def metric_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,16 @@ def _watermarked(spark: SparkSession, data_dir: str, delay_seconds: int, minutes
     return with_window_columns(marked.withColumn("watermark", wm), minutes)
 
 
-def late_events(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Known-type records the stream drops as late, with the watermark they met."""
+def late_records(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Known-type records the stream drops as late, with all their columns."""
     dim = inputs.dimension(spark, data_dir)
     marked = ev.known_events(_watermarked(spark, data_dir, delay_seconds), dim)
-    late = marked.where(window_end(F.col("window_start"), 1) <= F.col("watermark"))
-    return late.select("topic_partition", "record_offset", "type_id", "event_ts", "window_start", "watermark")
+    return marked.where(window_end(F.col("window_start"), 1) <= F.col("watermark"))
+
+
+def late_events(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Known-type records the stream drops as late, with the watermark they met."""
+    return late_records(spark, data_dir, delay_seconds).select("topic_partition", "record_offset", "type_id", "event_ts", "window_start", "watermark")
 
 
 def late_drops_per_window(spark: SparkSession, data_dir: str,

@@ -78,9 +78,6 @@ def window_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("missing_windows", (span - F.col("windows_with_events")).cast("bigint"))
 
 
-DELAY_BANDS = (("ahead", None, 0), ("0-3s", 0, 3), ("3-20s", 3, 20), ("20-90s", 20, 90), ("over_90s", 90, None))
-
-
 def delay_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each type's events by how far broker time trails event time."""
     k = known_events(spark, data_dir)
@@ -146,7 +143,7 @@ def reject_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: volume, key spread, offset range and gaps, broker time range."""
-    r = inputs.event_records(spark, data_dir)
+    r = inputs.event_records(spark, data_dir, to_parse=False)
     per = r.groupBy("topic_partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("record_key").isNull()).alias("null_keys"),
@@ -159,9 +156,13 @@ def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads (key and value, byte for byte) delivered more than once."""
-    r = inputs.event_records(spark, data_dir)
-    per = r.groupBy("record_key", "value").agg(
+    """Payloads (key and value, byte for byte) delivered more than once.
+
+    Hashes that occur once are ruled out first, so few payloads are compared as text.
+    """
+    r = inputs.event_records(spark, data_dir, to_parse=False).withColumn("_hash", F.xxhash64("record_key", "value"))
+    repeated = r.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    per = r.join(repeated, "_hash", "left_semi").groupBy("record_key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("broker_ts").alias("first_broker_ts"),
         F.max("broker_ts").alias("last_broker_ts"),
         F.count_distinct("topic_partition").alias("partitions"))
@@ -188,3 +189,17 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int
                       F.col("_p")[0].cast("int").alias("p50_latency_ms"),
                       F.col("_p")[1].cast("int").alias("p95_latency_ms"),
                       F.col("_p")[2].cast("int").alias("p99_latency_ms"))
+
+
+def latency_against_recent_baseline(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Each type's mean latency per minute beside that of its events in the ``minutes``
+    before, to spot regressions as they begin; a type's window holds one row per minute."""
+    per = _known_windowed(spark, data_dir).groupBy("window_start", "type_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("latency_ms").cast("bigint")).alias("_sum"))
+    minute = (F.unix_micros("window_start") / MICROS_PER_MINUTE).cast("bigint")
+    before = Window.partitionBy("type_id").orderBy(minute).rangeBetween(-minutes, -1)
+    baseline = per.select(
+        "window_start", "type_id", "events", (F.col("_sum") / F.col("events")).alias("mean_latency_ms"),
+        F.coalesce(F.sum("events").over(before), F.lit(0)).alias("baseline_events"),
+        (F.sum("_sum").over(before) / F.sum("events").over(before)).alias("baseline_latency_ms"))
+    return baseline.withColumn("latency_ratio", F.col("mean_latency_ms") / F.col("baseline_latency_ms"))

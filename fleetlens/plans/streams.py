@@ -6,14 +6,20 @@ checkpoint folder.  The results returned are the tables the streams wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions.times import window_end
 from fleetlens.plans import inputs
+from fleetlens.plans.lateness import late_records
 from fleetlens.session import fresh_dir, prepare_session
+from fleetlens.sources.tables import path_exists
 from fleetlens.sources.topics import stream_records, table_path
 from fleetlens.streaming import ingest
-from fleetlens.streaming.metrics_job import MetricsStreamJob, run_to_end
+from fleetlens.streaming.metrics_job import MetricsStreamJob, builtin_watermark_metrics, run_to_end
 from fleetlens.streaming.metrics_tail import MetricsTopicTail
 
 
@@ -74,3 +80,62 @@ def metrics_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_records(spark, table_path(data_dir, inputs.METRICS_TABLE), schemas.METRIC_RECORD)
     ingest.wait(tail.start(source))
     return tail.rows()
+
+
+METRIC_COLUMNS = ("window_start", "type_id", "type_name", "time", "avg_latency_ms", "median_tool_calls_count")
+
+
+def _hourly_landings(spark: SparkSession, data_dir: str, folder: str) -> Iterator[DataFrame]:
+    """Land the event table in ``folder`` one broker hour after another, as an hourly export
+    does; after each hour, the folder as a stream."""
+    records = inputs.event_records(spark, data_dir, to_parse=False)
+    hour = F.unix_micros(F.date_trunc("hour", "broker_ts"))
+    for start in sorted(r.us for r in records.select(hour.alias("us")).distinct().collect()):
+        at = lambda us: F.timestamp_micros(F.lit(us))
+        (records.where((F.col("broker_ts") >= at(start)) & (F.col("broker_ts") < at(start + 3_600_000_000)))
+         .write.mode("append").parquet(folder))
+        yield stream_records(spark, folder, schemas.EVENT_RECORD)
+
+
+def metrics_stream_restart_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the streaming job after every broker hour and restart it from its checkpoint.
+
+    Returns the published windows with the number of the run that published each, and fails
+    if they are not those of one uninterrupted run.
+    """
+    prepare_session(spark)
+    out = fresh_dir(spark, "metrics_restarts")
+    job = MetricsStreamJob(spark, inputs.dimension(spark, data_dir), out, f"{out}/_checkpoint")
+    for source in _hourly_landings(spark, data_dir, f"{out}/_landed"):
+        run_to_end(job, source)
+    # Each run finds one hour of new files and takes it as one micro-batch.
+    published = job.published().select(*METRIC_COLUMNS, (F.col("batch_id") + 1).alias("run"))
+    whole, parts = metrics_stream(spark, data_dir), published.drop("run")
+    different = whole.exceptAll(parts).unionAll(parts.exceptAll(whole)).count()
+    if different:
+        raise RuntimeError(f"{different} windows differ between the restarted and the uninterrupted run")
+    return published
+
+
+def builtin_watermark_stream(spark: SparkSession, data_dir: str, delay_seconds: int = 90) -> DataFrame:
+    """The metrics with Spark's own watermark, which moves only between micro-batches of one
+    broker hour each; ``kept_late`` counts the records that the per-record rule drops."""
+    prepare_session(spark)
+    out = fresh_dir(spark, "builtin_watermark")
+    dim = inputs.dimension(spark, data_dir)
+    for source in _hourly_landings(spark, data_dir, f"{out}/landed"):
+        query = (builtin_watermark_metrics(source, dim, 1, delay_seconds).writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start(f"{out}/metrics"))
+        ingest.wait(query)
+    # The watermark each hour began with: one row for each hour.
+    hour = F.date_trunc("hour", "broker_ts")
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    began = inputs.valid(spark, data_dir).groupBy(hour.alias("hour")).agg(F.max("event_ts").alias("latest")).select(
+        "hour", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("began"))
+    late = late_records(spark, data_dir, delay_seconds).withColumn("hour", hour).join(began, "hour")
+    kept = (late.where(F.col("began").isNull() | (window_end(F.col("window_start"), 1) > F.col("began")))
+            .groupBy("window_start", "type_id").agg(F.count(F.lit(1)).alias("kept_late")))
+    table = spark.read.schema(schemas.METRIC_ROW).parquet(f"{out}/metrics") if path_exists(spark, f"{out}/metrics") else (
+        spark.createDataFrame([], schemas.METRIC_ROW))
+    return table.join(kept, ["window_start", "type_id"], "left").select(
+        *METRIC_COLUMNS, F.coalesce("kept_late", F.lit(0)).alias("kept_late"))

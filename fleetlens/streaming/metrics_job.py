@@ -37,7 +37,7 @@ from fleetlens.operators.lateness import build_index, flag_late
 from fleetlens.sources.dimension import Snapshot
 from fleetlens.sources.tables import path_exists
 from fleetlens.sources.topics import spread, write_messages
-from fleetlens.session import prepare_session, work_root
+from fleetlens.session import prepare_session, temporary_tables, work_root
 
 PENDING_SCHEMA = "window_start TIMESTAMP, type_id INT, tool_calls INT, n BIGINT, latency_sum BIGINT"
 PROGRESS_SCHEMA = "max_event_us BIGINT, records BIGINT, late_dropped BIGINT"
@@ -79,22 +79,26 @@ class MetricsStreamJob:
 
     # ---- one micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        prepare_session(self.spark)
+        with temporary_tables(self.spark, "metrics_batch") as store:
+            self._process(batch, batch_id, store)
+
+    def _process(self, batch: DataFrame, batch_id: int, store) -> None:
         spark = self.spark
-        prepare_session(spark)
         prior_max, pending = self._prior(batch_id)
         parsed = ev.parse_events(spread(batch), keep=("topic_partition", "record_offset", "broker_ts"))
-        # Parsed once: the lateness index and the main pass both read the pinned rows.
-        valid = ev.valid_events(parsed).checkpoint(eager=True)
-        index = build_index(valid, self.window_minutes, [self.delay_seconds], prior_max)
+        # Parsed once: the lateness index and the main pass both read the stored rows.
+        valid = store(ev.valid_events(parsed))
+        index = build_index(valid, self.window_minutes, [self.delay_seconds], prior_max, store)
         flagged = flag_late(ev.known_events(valid, self.dimension), index)
         flagged = flagged.withColumn("window_start", window_start(F.col("event_ts"), self.window_minutes))
-        flagged = flagged.checkpoint(eager=True)
+        flagged = store(flagged)
         kept = flagged.where(~F.col("late"))
         partial = kept.groupBy("window_start", "type_id", "tool_calls").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("latency_ms").cast("bigint")).alias("latency_sum"))
         merged = pending.unionByName(partial).groupBy("window_start", "type_id", "tool_calls").agg(
             F.sum("n").alias("n"), F.sum("latency_sum").alias("latency_sum"))
-        merged = merged.checkpoint(eager=True)
+        merged = store(merged)
 
         final = index.final_watermark(self.delay_seconds)
         if final is None:
@@ -116,7 +120,7 @@ class MetricsStreamJob:
          .write.mode("overwrite").parquet(self._path("late", batch_id)))
         still_open.write.mode("overwrite").parquet(self._path("_state/pending", batch_id))
         late_count = flagged.where(F.col("late")).count()
-        records = parsed.count()
+        records = batch.count()
         spark.createDataFrame([(index.max_event_us, records, late_count)], PROGRESS_SCHEMA).write.mode(
             "overwrite").parquet(self._path("_state/progress", batch_id))
 
@@ -140,11 +144,15 @@ class MetricsStreamJob:
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
-    def metrics_table(self) -> DataFrame:
-        path = f"{self.out_dir}/metrics"
+    def published(self) -> DataFrame:
+        """The metric rows with the number of the micro-batch that published them."""
+        path, schema = f"{self.out_dir}/metrics", f"{schemas.METRIC_ROW}, batch_id INT"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schemas.METRIC_ROW)
-        return self.spark.read.parquet(path).drop("batch_id")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def metrics_table(self) -> DataFrame:
+        return self.published().drop("batch_id")
 
     def late_dropped(self) -> int:
         path = f"{self.out_dir}/_state/progress"
