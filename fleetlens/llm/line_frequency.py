@@ -26,7 +26,7 @@ MAX_DOCUMENTS = 100
 MIN_LEFT_PERCENT = 50
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_LINES = "lines array<struct<line: long, beside: long, words: long>>"
+_LINES = "lines array<struct<line: long, words: long>>"
 
 
 def repeated_words(words: list) -> int:
@@ -51,42 +51,47 @@ def measures(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
+def text_key(text: str) -> int:
+    """A signed 64-bit hash of the text."""
+    value = xxhash.xxh64_intdigest(text)
+    return value - (1 << 64) if value >> 63 else value
+
+
 def line_key(line: str) -> int:
     """A signed 64-bit hash of the line, whatever its letter case and spacing."""
-    value = xxhash.xxh64_intdigest(" ".join(line.lower().split()))
-    return value - (1 << 64) if value >> 63 else value
+    return text_key(" ".join(line.lower().split()))
 
 
 def line_keys(text: str) -> list[dict]:
-    """For each line with a word: its key, a key of the two lines beside it, and its words."""
-    lines = [line for line in text.split("\n") if line.strip(SPACES)]
-    keys = [0, *map(line_key, lines), 0]
-    return [{"line": keys[i + 1], "beside": keys[i] ^ (keys[i + 2] * 31 + 7) % (1 << 63), "words": len(line.encode().split())}
-            for i, line in enumerate(lines)]
+    """For each line with a word: its key and its words."""
+    return [{"line": line_key(line), "words": len(line.encode().split())} for line in text.split("\n") if line.strip(SPACES)]
 
 
 def _measured(batch: pa.RecordBatch) -> dict:
     texts = [t or "" for t in batch["text"].to_pylist()]
     columns = zip(*map(measures, texts)) if texts else [[]] * 5
     names = [part.split()[0] for part in _MEASURES.split(", ")]
-    return {"doc_id": batch["doc_id"], "source": batch["source"], "row": batch["row"],
+    return {"doc_id": batch["doc_id"], "source": batch["source"], "row": batch["row"], "content": list(map(text_key, texts)),
             **dict(zip(names, map(list, columns))), "lines": list(map(line_keys, texts))}
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Measures and line keys of every row, stored once; ``row`` tells rows apart."""
+    """Measures and line keys of every row, stored once.
+
+    ``row`` tells rows apart, ``content`` different texts.
+    """
     rows = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
-    return pinned(map_batches(rows, _measured, f"doc_id long, source string, row long, {_MEASURES}, {_LINES}"))
+    return pinned(map_batches(rows, _measured, f"doc_id long, source string, row long, content long, {_MEASURES}, {_LINES}"))
 
 
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(source, line) of the lines that more than ``max_documents`` documents of a host hold.
 
-    Documents in which the line stands between the same two lines count once: copies of
-    one document do not make its lines boilerplate, and deduplication deals with them.
+    A document counts once however often it has the line.  So do documents of equal text:
+    copies of one document do not make its lines boilerplate, and deduplication deals with them.
     """
-    places = measured.select("source", F.explode("lines").alias("at")).select("source", "at.line", "at.beside").distinct()
-    return places.groupBy("source", "line").count().where(F.col("count") > max_documents).select("source", "line")
+    holders = measured.select("source", "content", F.explode("lines.line").alias("line")).distinct()
+    return holders.groupBy("source", "line").count().where(F.col("count") > max_documents).select("source", "line")
 
 
 def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
