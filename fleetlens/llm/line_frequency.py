@@ -20,8 +20,10 @@ SPACES = " \t\n\v\f\r"
 MIN_WORDS = 50
 # Percent of a document's words that may stand in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-# Documents of one host that may share a line before it counts as boilerplate.
-MAX_DOCUMENTS = 100
+# A line is boilerplate if more than this percentage of a host's different documents hold it,
+MAX_SHARE_PERCENT = 5
+# and more documents than this: in a small host, a few shared lines are chance.
+MAX_DOCUMENTS = 10
 # A document is depleted if fewer than this percentage of its words remain.
 MIN_LEFT_PERCENT = 50
 
@@ -84,14 +86,18 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return pinned(map_batches(rows, _measured, f"doc_id long, source string, row long, content long, {_MEASURES}, {_LINES}"))
 
 
-def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(source, line) of the lines that more than ``max_documents`` documents of a host hold.
+def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS, max_percent: float = MAX_SHARE_PERCENT) -> DataFrame:
+    """(source, line) of the lines that many documents of a host hold: more than
+    ``max_documents``, and more than ``max_percent`` of them.
 
     A document counts once however often it has the line.  So do documents of equal text:
     copies of one document do not make its lines boilerplate, and deduplication deals with them.
     """
     holders = measured.select("source", "content", F.explode("lines.line").alias("line")).distinct()
-    return holders.groupBy("source", "line").count().where(F.col("count") > max_documents).select("source", "line")
+    shared = holders.groupBy("source", "line").count().where(F.col("count") > max_documents)
+    hosts = measured.select("source", "content").distinct().groupBy(F.col("source").alias("host")).agg(F.count("*").alias("documents"))
+    return (shared.join(hosts, same(F.col("source"), F.col("host")))
+            .where(100 * F.col("count") > max_percent * F.col("documents")).select("source", "line"))
 
 
 def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
