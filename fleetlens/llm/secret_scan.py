@@ -24,10 +24,20 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 KINDS = ("assign", "access", "hex", "literal")
 
+# An = that a value follows.  Without spaces only before a quoted value: else it may be the
+# padding of a base64 value, whose closing quote may come next.
+_GIVEN = r"""(?:\x20+=(?![=>])\x20*[^\s=]|=["'`][^\s"'`,;)\]}])"""
+# A type between a name and =: `: str`, `: Optional[str]`, `: &'static str`, `: string | null`, ` string`, `[16]`.
+_WORD_TYPE = r"""[&*]?(?:'\w+\x20)?[A-Za-z_]\w*(?:(?:\.|::)\w+)*(?:\[[^\n="'`]{0,80}\]|<[^\n="'`]{0,80}>)?[?!*]?"""
+_TYPE = rf"""(?:(?:\x20*:\x20*{_WORD_TYPE}(?:\x20?\|\x20?{_WORD_TYPE}){{0,5}}|\x20+string|\[\w*\])(?={_GIVEN}))?"""
 # A name, or a path of names with dots or brackets, before = or : (also := and =>).
-_TARGET = r"""(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]*)(?P=quote)(?:\s?\])?\x20*(?::=|=>|=(?!=)|:(?!:))\x20*"""
+_TARGET = rf"""(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]*)(?P=quote)(?:\s?\])?{_TYPE}\x20*(?::=|=>|=(?!=)|:(?!:))\x20*"""
+# Nothing is read where another name of a chain (a = b = "...") comes next.
+_NEXT = rf"""(?P<chain>(?<=[=\x20])(?=[A-Za-z_][\w.-]*{_GIVEN}))"""
 _LITERAL = r"""(?:(?P<open>["'`])(?P<quoted>(?:\\.|(?!(?P=open))[^\\\n])*)(?P=open)|(?P<bare>[^\s"'`,;(){}\[\]]+))"""
-ASSIGNMENT = re.compile(rf"(?<![\w.-]){_TARGET}{_LITERAL}", re.A)
+# Names of a chain without spaces or quotes, before its value.
+_CHAINED = re.compile(r"(?:[A-Za-z_][\w.-]*=(?=[^=]))+", re.A)
+ASSIGNMENT = re.compile(rf"(?<![\w.-]){_TARGET}(?:{_NEXT}|{_LITERAL})", re.A)
 
 # Parts of names that say what a value is for, and how much each part counts.
 NAME_SCORES = {
@@ -69,16 +79,30 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         return []
     values: dict[str, tuple[int, int] | None] = {}
     found = set()
+    names, end = [], 0
     for match in ASSIGNMENT.finditer(text):
+        # All names of a chain stand for the literal at its end.
+        if match.start() != end:
+            names = []
+        names.append(match["name"])
+        end = match.end() if match["chain"] is not None else -1
+        if end >= 0:
+            values[match["name"]] = None
+            continue
         span = match.span("quoted") if match["open"] else match.span("bare")
+        sensitive = any(name_score(name) >= MIN_NAME_SCORE for name in names)
+        if not match["open"] and not sensitive and (chained := _CHAINED.match(text, *span)):
+            names += chained[0].split("=")[:-1]
+            span = chained.end(), span[1]
+            sensitive = any(name_score(name) >= MIN_NAME_SCORE for name in names)
         value = text[span[0]:span[1]]
         if not match["open"] and value in values:
             span = values[value]
-        elif not match["open"] and name_score(match["name"]) < MIN_NAME_SCORE and not any(c.isdigit() for c in value):
+        elif not match["open"] and not sensitive and not any(c.isdigit() for c in value):
             span = None
-        # The name now stands for this literal; an unknown value makes it unknown again.
-        values[match["name"]] = span
-        if span and name_score(match["name"]) >= MIN_NAME_SCORE and secret_like(text[span[0]:span[1]]):
+        # The names now stand for this literal; an unknown value makes them unknown again.
+        values.update(dict.fromkeys(names, span))
+        if span and sensitive and secret_like(text[span[0]:span[1]]):
             # An unquoted word of letters alone is prose, not a value.
             if text[span[0] - 1:span[0]] in ("'", '"', "`") or re.search(r"\d", text[span[0]:span[1]]):
                 found.add(span)
