@@ -50,13 +50,24 @@ HARMLESS = {"public", "name", "length", "len", "file", "path", "url", "type", "p
 MIN_NAME_SCORE = 2
 MIN_LITERAL = 8
 MIN_BITS = 2.5
-_PLACEHOLDER = re.compile(r"^(?:<.*>|\$\{?.*|\{\{.*|x+|\*+|\.+|(?:your|my|the|example|sample|dummy|test|change)[_-]?.*)$", re.I)
+# Names of values that may be several words.
+PHRASES = {"password", "passwd", "pwd", "passphrase"}
+# Literals that stand for a value as a whole: <...>, ${NAME}, $NAME, {{name}}, xxx, changeme, your-api-key-here.
+_FILLER = ("(?:password|passwd|pwd|passphrase|secret|credentials?|token|api|key|auth|access|client|private|user|name|db"
+           "|value|string|text|goes|here)")
+_PLACEHOLDER = re.compile(
+    r"<.*>|\$\{[^{}]*\}|(?-i:\$[A-Z_]+)|\{\{.*\}\}|x+|\*+|\.+|change[_. -]?(?:me|it|this)(?:[_. -]?(?:now|please))?"
+    rf"|(?:(?:my|the|example|sample|dummy|test|change)[_. -]|your[_. -]?){_FILLER}(?:[_. -]?{_FILLER})*", re.I)
+
+
+def name_parts(name: str) -> list[str]:
+    """The lower-case parts of a name (snake_case, camelCase, dotted)."""
+    return [part.lower() for part in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
 
 
 def name_score(name: str) -> float:
-    """How sensitive a name is, by its parts (snake_case, camelCase, dotted)."""
-    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
-    parts = [p.lower() for p in parts]
+    """How sensitive a name is, by its parts."""
+    parts = name_parts(name)
     if HARMLESS.intersection(parts):
         return 0
     return sum(NAME_SCORES.get(p, 0) for p in parts)
@@ -67,10 +78,19 @@ def bits_per_character(text: str) -> float:
     return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) if text else 0.0
 
 
-def secret_like(literal: str) -> bool:
-    """Whether a literal may be a secret: long and varied enough, no prose, no placeholder."""
-    return (len(literal) >= MIN_LITERAL and not any(c.isspace() for c in literal)
-            and not _PLACEHOLDER.match(literal) and bits_per_character(literal) >= MIN_BITS)
+def placeholder(literal: str) -> bool:
+    """Whether the whole literal stands for a value that is filled in elsewhere."""
+    variable = re.fullmatch(r"\$([A-Za-z_]\w*)", literal, re.A)
+    return bool(_PLACEHOLDER.fullmatch(literal) or variable and name_score(variable[1]) >= MIN_NAME_SCORE)
+
+
+def secret_like(literal: str, phrase: bool = False) -> bool:
+    """Whether a literal may be a secret: long and varied enough, and no placeholder.
+
+    Only a ``phrase`` may have spaces.
+    """
+    return (len(literal) >= MIN_LITERAL and (phrase or not any(c.isspace() for c in literal))
+            and not placeholder(literal) and bits_per_character(literal) >= MIN_BITS)
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
@@ -102,7 +122,7 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
             span = None
         # The names now stand for this literal; an unknown value makes them unknown again.
         values.update(dict.fromkeys(names, span))
-        if span and sensitive and secret_like(text[span[0]:span[1]]):
+        if span and sensitive and secret_like(text[span[0]:span[1]], any(PHRASES.intersection(name_parts(name)) for name in names)):
             # An unquoted word of letters alone is prose, not a value.
             if text[span[0] - 1:span[0]] in ("'", '"', "`") or re.search(r"\d", text[span[0]:span[1]]):
                 found.add(span)
