@@ -15,7 +15,8 @@ from fleetlens.llm.batches import read, same
 
 # Speakers that set the scene and take no part: their turns keep their role in every example.
 CONTEXT_SPEAKERS = ("system",)
-# Turn numbers that one example spans; a longer dialogue continues in the next part.
+# Turn numbers that one example spans; a longer dialogue continues in the next part, which
+# begins with the context turns so far.
 TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>\n"
 
@@ -26,7 +27,8 @@ def rotate_perspectives(turns: DataFrame, context: Sequence[str] = CONTEXT_SPEAK
     ``turns`` has conv_id, turn, role (the speaker's name) and text.  Returns conv_id,
     speaker, part, n_turns, n_trained, text and trained: the spans of ``text`` (start, end;
     code points from 0, end exclusive) that the loss covers, which are the speaker's words
-    with their end mark.  A part holds the turns numbered ``span`` x part and on.
+    with their end mark.  A part holds the turns numbered ``span`` x part and on, after the
+    turns that context speakers have in earlier parts; ``n_turns`` counts both.
 
     Turns are ordered by number, speaker and text, those without a number first, in part 0;
     repeated turns stay.  A null speaker is called "unknown", a null text is empty.  A
@@ -35,13 +37,19 @@ def rotate_perspectives(turns: DataFrame, context: Sequence[str] = CONTEXT_SPEAK
     said = turns.select(
         "conv_id", F.greatest(F.lit(0), F.coalesce(F.floor(F.col("turn") / span), F.lit(0))).cast("long").alias("part"), "turn",
         F.coalesce("role", F.lit("unknown")).alias("name"), F.coalesce("text", F.lit("")).alias("words"))
-    speakers = said.where(~F.col("name").isin(*context)).select(F.col("conv_id").alias("of"), F.col("name").alias("speaker")).distinct()
+    sets_scene = F.col("name").isin(*context)
+    whole = said.groupBy(F.col("conv_id").alias("of")).agg(
+        F.collect_set(F.when(~sets_scene, F.col("name"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(sets_scene, F.struct("turn", "name", "words", "part")))).alias("scene"))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "words"))).alias("turns"))
+    earlier = F.transform(F.filter("scene", lambda m: m["part"] < F.col("part")), lambda m: F.struct(m["turn"], m["name"], m["words"]))
+    sides = parts.join(whole, same(F.col("conv_id"), F.col("of"))).select(
+        "conv_id", F.explode("speakers").alias("speaker"), "part", F.concat(earlier, "turns").alias("turns"))
     own = lambda m: m["name"] == F.col("speaker")
     head = lambda m: F.concat(F.lit(START), F.when(own(m), "assistant").when(m["name"].isin(*context), m["name"])
                               .otherwise(F.concat(F.lit("user name="), m["name"])), F.lit("\n"))
     pieces = F.transform("turns", lambda m: F.struct(head(m).alias("head"), F.concat(m["words"], F.lit(END)).alias("body"), own(m).alias("own")))
-    shown = parts.join(speakers, same(F.col("conv_id"), F.col("of"))).select("conv_id", "speaker", "part", pieces.alias("pieces"))
+    shown = sides.select("conv_id", "speaker", "part", pieces.alias("pieces"))
     # Running ends of the pieces; the last element is the end so far.
     ends = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.concat(
         done, F.array(F.element_at(done, -1) + F.length(p["head"]) + F.length(p["body"]))))

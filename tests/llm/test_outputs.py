@@ -85,6 +85,19 @@ def test_every_speaker_gets_a_perspective(spark):
     assert "user name=bob" in ann.text and "user name=ann" not in ann.text and "<|im_start|>system\nBe kind." in ann.text
 
 
+def test_later_parts_begin_with_the_system_turns(spark):
+    # An invented conversation.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 5, "system", "Be brief."), (1, 6, "bob", "Yes"), (1, 9, "ann", "Bye")]
+    docs = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    texts = {r.part: (r.n_turns, r.text, [r.text[s.start:s.end] for s in r.trained])
+             for r in perspectives.rotate_perspectives(docs, span=4).collect() if r.speaker == "ann"}
+    turn = lambda head, words: f"<|im_start|>{head}\n{words}<|im_end|>\n"
+    kind, brief = turn("system", "Be kind."), turn("system", "Be brief.")
+    assert texts == {0: (2, kind + turn("assistant", "Hi"), ["Hi<|im_end|>\n"]),
+                     1: (3, kind + brief + turn("user name=bob", "Yes"), []),
+                     2: (3, kind + brief + turn("assistant", "Bye"), ["Bye<|im_end|>\n"])}
+
+
 def test_toxicity_learns_insults_and_not_groups(spark):
     # Invented sentences; "zork" stands for an insult.
     rng = random.Random(3)
