@@ -47,7 +47,7 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def _fingerprints(words: int, batch: pa.RecordBatch) -> dict:
     prints = np.array([fingerprint(t, words) for t in batch["text"].to_pylist()], np.uint64)
-    return {"doc_id": batch["doc_id"], "bits": prints.view(np.int64)}
+    return {name: batch[name] for name in batch.schema.names if name != "text"} | {"bits": prints.view(np.int64)}
 
 
 def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +153,13 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return map_batches(met.select("prints"), partial(_compare, radius), "a long, b long")
 
 
+def _placed(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` (bits, first), each fingerprint once, with the component that links give it."""
+    groups = connected_components(near_links(prints.select("bits"), radius))
+    return (prints.join(groups, prints.bits == groups.node, "left")
+            .select("bits", "first", F.coalesce("component", "bits").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Each document's fingerprint and near-duplicate group.
 
@@ -162,10 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     doc_id belongs to its group but never names it; a group of such rows has a null name.
     """
     stored = pinned(map_batches(docs.select("doc_id", "text"), partial(_fingerprints, words), "doc_id long, bits long"))
-    prints = stored.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_links(prints.select("bits"), radius))
-    placed = (prints.join(groups, prints.bits == groups.node, "left")
-              .select("bits", "first", F.coalesce("component", "bits").alias("component")))
+    placed = _placed(stored.groupBy("bits").agg(F.min("doc_id").alias("first")), radius)
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = placed.join(names, "component").select("bits", "component_id")
     return stored.join(named, "bits").select(
@@ -178,10 +182,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One document of each near-duplicate group: the one that names it.
+    """One row of each near-duplicate group: one with the doc_id that names the group.
 
     A row without a doc_id stays only if no row of its group has one.
     """
-    kept = (near_duplicates(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    # Stored, so that each row keeps its number.
+    rows = pinned(docs.withColumn("_row", F.monotonically_increasing_id()))
+    stored = pinned(map_batches(rows.select("doc_id", "text", "_row"), partial(_fingerprints, words), "doc_id long, _row long, bits long"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = _placed(stored.groupBy("bits").agg(first), radius).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
