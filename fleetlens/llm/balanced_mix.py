@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import WORD, importable, pinned, read, same
+from fleetlens.llm.batches import WORD, importable, numbered, pinned, read, same
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 # Documents that one task balances at once.
 BLOCK = 2_000
+# One in so many documents of a block is decided later, with those of other blocks.
+HELD_BACK = 50
 SEED = 17
 
 
@@ -80,50 +83,68 @@ def flight(share: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     return np.array(share)
 
 
-def landing(share: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Decide the last open documents (two at most): the choice whose words come nearest."""
-    share = share.copy()
-    still = np.flatnonzero((share > 0) & (share < 1))
-    if still.size:
-        choices = np.array(np.meshgrid(*[[0.0, 1.0]] * still.size)).reshape(still.size, -1).T
-        off = np.abs((choices - share[still]) @ size[still])
-        share[still] = choices[np.lexsort((np.abs(choices.sum(1) - share[still].sum()), off))[0]]
-    return share
-
+def landing(share: np.ndarray, size: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Decide the last open documents (two at most) so that the words come out as expected.
 
-def _balanced(rows: pd.DataFrame) -> pd.DataFrame:
+    Whatever is decided leaves a gap in the words.  The documents, longest first, then close
+    it: each is taken once more or less wherever that brings the total nearer, within
+    ``least`` and ``most``.  Only the few that fit the gap change.  Of all ways to decide the
+    open documents, the one that ends nearest counts, then the one that changes fewest.
+    """
+    still = np.flatnonzero((share > 0) & (share < 1))
+    longest_first = np.argsort(-size, kind="stable")
+    ways = []
+    for choice in product((0.0, 1.0), repeat=still.size):
+        taken = share.copy()
+        taken[still] = choice
+        gap, changes = float((share - taken) @ size), 0
+        for unit in longest_first:
+            if abs(gap) * 2 > size[unit] > 0:
+                step = np.clip(round(gap / size[unit]), least[unit] - taken[unit], most[unit] - taken[unit])
+                taken[unit] += step
+                gap -= step * size[unit]
+                changes += abs(step)
+        ways.append((abs(gap), changes, taken))
+    return min(ways, key=lambda way: way[:2])[2]
+
+
+def _balanced(max_repeats: int, rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["deal", "doc_id", "size"], ignore_index=True)
-    size = rows["size"].to_numpy()
-    rows["share"] = flight(rows["share"].to_numpy(), size, SEED)
+    size, share = rows["size"].to_numpy(), rows["share"].to_numpy()
     if rows["last"].all():
-        rows["share"] = landing(rows["share"].to_numpy(), size)
+        whole = rows["whole"].to_numpy()
+        rows["share"] = landing(flight(share, size, SEED), size, -whole, max_repeats - whole)
+    else:
+        # The documents held back have all lengths: enough for the landing to fill any gap.
+        moved = np.arange(len(rows)) % HELD_BACK > 0
+        rows.loc[moved, "share"] = flight(share[moved], size[moved], SEED)
     return rows
 
 
-def balanced_sample(rows: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Decide ``share`` (a probability) to 0 or 1 for every row, balanced within its source.
+def balanced_sample(rows: DataFrame, max_repeats: int = 1, block: int = BLOCK) -> DataFrame:
+    """Decide ``share`` (a probability) to a whole number for every row, balanced within its source.
 
-    ``rows`` has doc_id, source, size and share.  Each source is dealt into blocks by a hash.
-    A block leaves two rows open at most; these are dealt again into fewer blocks, and the
-    last block of each source decides its rows.
+    ``rows`` has doc_id, source, size, share and whole (times that the row is taken anyway).
+    Each source is dealt into blocks by a hash.  A block leaves a few rows open; these are
+    dealt again into fewer blocks, and the last block of each source decides its rows: to 0 or
+    1, but for the few that close the last gap and may be taken 0 to ``max_repeats`` times.
     """
     importable(rows.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     open_rows = rows.withColumn("deal", F.xxhash64(F.lit(SEED), "doc_id", "size"))
     done = None
-    most = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     while True:
-        blocks = -(-most // block) or 1
-        dealt = open_rows.withColumn("part", F.pmod("deal", F.lit(blocks))).withColumn("last", F.lit(blocks == 1))
+        # One row for each source.
+        blocks = open_rows.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count("*") / block).alias("blocks"))
+        dealt = open_rows.join(blocks, same(F.col("source"), F.col("of"))).select(
+            *open_rows.columns, F.pmod("deal", "blocks").alias("part"), (F.col("blocks") == 1).alias("last"))
         decided = pinned(dealt.groupBy("source", "part").applyInPandas(
-            _balanced, f"{schema}, deal long, part long, last boolean")).drop("part", "last")
-        if blocks == 1:
-            done = decided if done is None else done.union(decided)
-            return done.drop("deal")
-        closed = decided.where("share in (0, 1)")
+            lambda group: _balanced(max_repeats, group), f"{schema}, deal long, part long, last boolean"))
+        closed = decided.where("last or share in (0, 1)").drop("deal", "part", "last")
         done = closed if done is None else done.union(closed)
-        open_rows = decided.where("share not in (0, 1)")
-        most = 2 * blocks
+        open_rows = decided.where("not last and share not in (0, 1)").drop("part", "last")
+        if open_rows.isEmpty():
+            return done
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -134,7 +155,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
     ``max_repeats`` times.  Null and empty texts have size 0 and may be taken.  Every row
     counts as a document of its own; equal input gives an equal mix.
     """
-    sizes = pinned(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    return _mix(docs.select("doc_id", "source", "text"), weights, max_repeats)
+
+
+def _mix(docs: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """``mix_sources``, with any further columns of ``docs`` (named unlike its own) in front."""
+    extra = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
+    sizes = pinned(docs.select(*extra, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = source_targets(sizes, weights, max_repeats)
     passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A ratio a rounding error away from a whole number is that number.
@@ -142,17 +169,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
     planned = (sizes.withColumnRenamed("source", "from").join(targets, same(F.col("from"), F.col("source")))
                .drop("from").withColumn("whole", F.floor(near)).withColumn("share", near - F.floor(near)))
     copies = F.col("whole") + F.col("share").cast("long")
-    return balanced_sample(planned).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return balanced_sample(planned, max_repeats).select(
+        *extra, "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, all columns unchanged."""
-    taken = (mix_sources(docs, weights, max_repeats).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(taken, same(docs.doc_id, F.col("_id")) & same(docs.source, F.col("_source")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(*(docs[c] for c in docs.columns)))
+    """The mix itself: each row of ``docs`` as often as it is taken, all columns unchanged,
+    whatever their names."""
+    rows = numbered(docs)
+    taken = _mix(rows.select("n", "row.doc_id", "row.source", "row.text"), weights, max_repeats).where("copies > 0").select("n", "copies")
+    return (rows.join(taken, "n").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,10 @@ def importable(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = ":".join([home, *filter(None, places)])
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Replace each Arrow batch of rows by the columns that ``function`` returns for it."""
     importable(df.sparkSession)
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 
     def run(batches):
@@ -49,6 +50,17 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, so that columns of any name can ride along;
+    ``select("row.*")`` gives the rows back."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The packed rows with a number ``n`` each, stored so that every later step sees the same numbers."""
+    return pinned(packed(docs).withColumn("n", F.monotonically_increasing_id()))
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality that also matches null with null."""
     return left.eqNullSafe(right)

@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node.  The number of rounds grows with the logarithm of the component size, and a hub
     is handled by aggregation and join, never gathered in one row.
     """
-    links = pinned(links.select("a", "b").where("a > b").distinct())
+    links = pinned(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))

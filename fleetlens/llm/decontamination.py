@@ -11,13 +11,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import pinned, read, same
+from fleetlens.llm.batches import packed, pinned, read, same
 
 WINDOW = 13
 # A document is contaminated if at least this percentage of its words is hit.
 MIN_HIT_PERCENT = 5
-# Test windows that are broadcast; more are joined by shuffle.
-BROADCAST_WINDOWS = 2_000_000
+# Test windows whose hashes are broadcast, about 50 bytes each; more are joined by shuffle.
+BROADCAST_WINDOWS = 1_000_000
 # ASCII digits and lower-case letters, and everything beyond ASCII.
 ITEM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -41,29 +41,25 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("length", "words").agg(F.collect_set("item_id").alias("items")))
 
 
-def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, start, length, items): places in documents where a test window occurs."""
-    known = pinned(item_windows(benchmark, window).withColumn("hash", F.xxhash64("words")))
-    # One row for each length up to the window's: usually one, never more than ``window``.
-    per_length = {row["length"]: row["count"] for row in known.groupBy("length").count().collect()}
-    if not per_length:
-        return docs.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.array(F.lit("")).alias("items")).limit(0)
+def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """(doc_id, start, length, window): places in documents where a test window occurs.
+
+    ``windows`` has length, words, hash and window (its number).  The hashes alone are
+    broadcast to the scan; only the places that they let through are compared word by word.
+    """
+    # One row for each length: usually one, never more than a window has words.
+    per_length = {row["length"]: row["count"] for row in windows.groupBy("length").count().collect()}
+    hashes = windows.select("hash").distinct()
     if sum(per_length.values()) <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+        hashes = F.broadcast(hashes)
     # The words leave one generator, so that no later step splits the text again.
     split = docs.select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("own"))
-    hits = None
-    for length in sorted(per_length):
-        places = split.select("doc_id", "own", F.explode(F.when(
-            F.size("own") >= length, F.sequence(F.lit(1), F.size("own") - length + 1))).alias("start"))
-        window_words = F.slice("own", F.col("start"), F.lit(length))
-        found = (places.select("doc_id", "start", window_words.alias("here"), F.xxhash64(window_words).alias("hash"))
-                 .join(known.where(F.col("length") == length), "hash")
-                 # Equal, written so that the join's key stays the hash alone.
-                 .where((F.col("here") <= F.col("words")) & (F.col("here") >= F.col("words")))
-                 .select("doc_id", "start", "length", F.col("items").cast("array<string>").alias("items")))
-        hits = found if hits is None else hits.union(found)
-    return hits
+    lengths = F.array(*map(F.lit, sorted(per_length))).cast("array<int>")
+    places = split.select("doc_id", "own", F.explode(lengths).alias("length")).where(F.size("own") >= F.col("length")).select(
+        "doc_id", "own", "length", F.explode(F.sequence(F.lit(1), F.size("own") - F.col("length") + 1)).alias("start"))
+    here = F.slice("own", F.col("start"), F.col("length"))
+    met = places.select("doc_id", "start", here.alias("here"), F.xxhash64(here).alias("hash")).join(hashes, "hash", "left_semi")
+    return met.join(windows, (met["hash"] == windows["hash"]) & (F.col("here") == F.col("words"))).select("doc_id", "start", "length", "window")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -76,13 +72,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     word is hit, and at least ``min_hit_percent`` of all.  Null and empty texts have no
     words.  Rows with one doc_id share their hits; an empty benchmark hits nothing.
     """
-    hits = window_hits(docs, benchmark, window).distinct()
+    known = pinned(item_windows(benchmark, window).withColumns(
+        {"hash": F.xxhash64("words"), "window": F.monotonically_increasing_id()}))
+    hits = pinned(window_hits(docs, known).distinct())
     # Windows in order of their start: each adds the words after the furthest end so far.
-    earlier = Window.partitionBy("doc_id").orderBy("start", "length", "items").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     fresh = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0))))
-    found = hits.withColumn("fresh", fresh).groupBy(F.col("doc_id").alias("hit_id")).agg(
-        F.sum("fresh").alias("hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    covered = hits.withColumn("fresh", fresh).groupBy("doc_id").agg(F.sum("fresh").alias("hit"))
+    named = (hits.select("doc_id", "window").distinct().join(known.select("window", F.explode("items").alias("item")), "window")
+             .groupBy(F.col("doc_id").alias("named_id")).agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")))
+    found = covered.join(named, same(F.col("doc_id"), F.col("named_id"))).select(F.col("doc_id").alias("hit_id"), "hit", "items")
     lowered_or_not = ITEM_WORD.replace(r"\x60", r"\x40\x5B-\x60")
     counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(lowered_or_not)), F.lit(0)).cast("long").alias("n_words"))
     n_hit = F.coalesce("hit", F.lit(0)).cast("long")
@@ -95,10 +95,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                    min_hit_percent: float = MIN_HIT_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, all columns unchanged."""
-    bad = (contamination(docs, benchmark, window, min_hit_percent).where("contaminated")
-           .select(F.col("doc_id").alias("_bad")).distinct())
-    return docs.join(bad, same(docs.doc_id, F.col("_bad")), "left_anti")
+    """The rows of ``docs`` that are not contaminated, all columns unchanged, whatever their names."""
+    bad = contamination(docs, benchmark, window, min_hit_percent).where("contaminated").select("doc_id").distinct()
+    return packed(docs).join(bad, same(F.col("row.doc_id"), F.col("doc_id")), "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import map_batches, pinned, read, same
+from fleetlens.llm.batches import map_batches, packed, pinned, read, same
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -131,24 +131,23 @@ def without_lines(text: str | None, removed: list[int] | None) -> str | None:
 
 
 def _cleaned(batch: pa.RecordBatch) -> dict:
-    texts = map(without_lines, batch["text"].to_pylist(), batch["_removed"].to_pylist())
-    return {name: batch[name] for name in batch.schema.names if name != "_removed"} | {"text": list(texts)}
+    columns = dict(zip([field.name for field in batch["row"].type], batch["row"].flatten()))
+    texts = list(map(without_lines, columns["text"].to_pylist(), batch["removed_lines"].to_pylist()))
+    if "n_chars" in columns:
+        columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], pa.int64()).cast(columns["n_chars"].type)
+    return columns | {"text": texts}
 
 
 def clean_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The rows of ``docs`` that the rules keep, without the frequent lines.
 
-    All columns stay as they are but text (and n_chars, where there is one, which follows
-    it).  Rows that share doc_id and source stay if one of them is kept.
+    All columns, whatever their names, stay as they are but text (and n_chars, where there is
+    one, which follows it).  Rows that share doc_id and source stay if one of them is kept.
     """
     kept = judge_documents(docs, max_documents).where("kept").groupBy(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_host")).agg(
-        F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("_removed"))
-    joined = docs.join(kept, same(docs.doc_id, F.col("_id")) & same(docs.source, F.col("_host"))).drop("_id", "_host")
-    cleaned = map_batches(joined, _cleaned, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned
+        "doc_id", "source").agg(F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("removed_lines"))
+    joined = packed(docs).join(kept, same(F.col("row.doc_id"), F.col("doc_id")) & same(F.col("row.source"), F.col("source")))
+    return map_batches(joined.select("row", "removed_lines"), _cleaned, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

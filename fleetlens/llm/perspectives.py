@@ -8,59 +8,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import read, same
+from fleetlens.llm.batches import read
 
 # Speakers that set the scene and take no part: their turns keep their role in every example.
 CONTEXT_SPEAKERS = ("system",)
-# Turn numbers that one example spans; a longer dialogue continues in the next part, which
-# begins with the context turns so far.
-TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
-def rotate_perspectives(turns: DataFrame, context: Sequence[str] = CONTEXT_SPEAKERS, span: int = TURNS) -> DataFrame:
-    """The dialogue as each participant's training example.
+def quoted(text: Column) -> Column:
+    """The text with a backslash in every turn mark, so that no words can open or close a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", r"<\\|$1\\|>")
+
+
+def rotate_perspectives(turns: DataFrame, context: Sequence[str] = CONTEXT_SPEAKERS) -> DataFrame:
+    """The whole dialogue as each participant's training example.
 
     ``turns`` has conv_id, turn, role (the speaker's name) and text.  Returns conv_id,
-    speaker, part, n_turns, n_trained, text and trained: the spans of ``text`` (start, end;
-    code points from 0, end exclusive) that the loss covers, which are the speaker's words
-    with their end mark.  A part holds the turns numbered ``span`` x part and on, after the
-    turns that context speakers have in earlier parts; ``n_turns`` counts both.
+    speaker, n_turns, n_trained, text and trained: the spans of ``text`` (start, end; code
+    points from 0, end exclusive) that the loss covers, which are the speaker's words with
+    their end mark.
 
-    Turns are ordered by number, speaker and text, those without a number first, in part 0;
-    repeated turns stay.  A null speaker is called "unknown", a null text is empty.  A
-    conversation of context speakers only has no participant and gives no row.
+    Turns are ordered by number, speaker and text, those without a number first; repeated
+    turns stay.  A null speaker is called "unknown", a null text is empty.  Rows without a
+    conv_id form one conversation.  A conversation of context speakers only has no
+    participant and gives no row.  Turn marks inside names and texts are quoted (see
+    ``quoted``), and line ends in names become spaces.  An example is one row, so a whole
+    dialogue must fit in one, whatever its number of turns.
     """
-    said = turns.select(
-        "conv_id", F.greatest(F.lit(0), F.coalesce(F.floor(F.col("turn") / span), F.lit(0))).cast("long").alias("part"), "turn",
-        F.coalesce("role", F.lit("unknown")).alias("name"), F.coalesce("text", F.lit("")).alias("words"))
-    sets_scene = F.col("name").isin(*context)
-    whole = said.groupBy(F.col("conv_id").alias("of")).agg(
-        F.collect_set(F.when(~sets_scene, F.col("name"))).alias("speakers"),
-        F.sort_array(F.collect_list(F.when(sets_scene, F.struct("turn", "name", "words", "part")))).alias("scene"))
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "words"))).alias("turns"))
-    earlier = F.transform(F.filter("scene", lambda m: m["part"] < F.col("part")), lambda m: F.struct(m["turn"], m["name"], m["words"]))
-    sides = parts.join(whole, same(F.col("conv_id"), F.col("of"))).select(
-        "conv_id", F.explode("speakers").alias("speaker"), "part", F.concat(earlier, "turns").alias("turns"))
-    own = lambda m: m["name"] == F.col("speaker")
-    head = lambda m: F.concat(F.lit(START), F.when(own(m), "assistant").when(m["name"].isin(*context), m["name"])
-                              .otherwise(F.concat(F.lit("user name="), m["name"])), F.lit("\n"))
-    pieces = F.transform("turns", lambda m: F.struct(head(m).alias("head"), F.concat(m["words"], F.lit(END)).alias("body"), own(m).alias("own")))
-    shown = sides.select("conv_id", "speaker", "part", pieces.alias("pieces"))
-    # Running ends of the pieces; the last element is the end so far.
-    ends = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.concat(
-        done, F.array(F.element_at(done, -1) + F.length(p["head"]) + F.length(p["body"]))))
-    spans = F.transform(F.arrays_zip(F.col("pieces").alias("piece"), F.slice(ends, 2, F.size("pieces")).alias("end")),
-                        lambda z: F.struct((z["end"] - F.length(z["piece"]["body"])).alias("start"), z["end"].alias("end"), z["piece"]["own"].alias("own")))
-    trained = F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    return shown.select(
-        "conv_id", "speaker", "part", F.size("pieces").alias("n_turns"),
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        trained.alias("trained")).withColumn("n_trained", F.size("trained")).select(
-        "conv_id", "speaker", "part", "n_turns", "n_trained", "text", "trained")
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("name"),
+                        quoted(F.coalesce("text", F.lit(""))).alias("words"))
+    scene = F.col("name").isin(*context)
+    shown = F.regexp_replace(quoted(F.col("name")), r"[\r\n]", " ")
+    said = said.withColumn("role", F.when(scene, shown).otherwise(F.concat(F.lit("user name="), shown)))
+    piece = lambda role, words: F.concat(F.lit(START), role, F.lit("\n"), words, F.lit(END))
+    # Where each turn begins if nobody is the assistant.  Each earlier turn of the speaker's
+    # own moves it by the same difference, so no dialogue has to be measured once a speaker.
+    order = Window.partitionBy("conv_id").orderBy("turn", "name", "words")
+    before = F.coalesce(F.sum(F.length(piece(F.col("role"), F.col("words"))).cast("long"))
+                        .over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    own = F.row_number().over(Window.partitionBy("conv_id", "name").orderBy("turn", "words")) - 1
+    head = len(START) + len("assistant\n")
+    start = before + own * (len("assistant") - F.length("role")) + head
+    placed = said.withColumn("start", start).withColumn("end", F.col("start") + F.length("words") + len(END))
+    whole = placed.groupBy("conv_id").agg(
+        F.collect_set(F.when(~scene, F.col("name"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.struct("turn", "name", "words", "start", "end", "role"))).alias("turns"))
+    sides = whole.select("conv_id", F.explode("speakers").alias("speaker"), "turns")
+    is_own = lambda t: t["name"] == F.col("speaker")
+    text = F.array_join(F.transform("turns", lambda t: piece(F.when(is_own(t), "assistant").otherwise(t["role"]), t["words"])), "")
+    trained = F.transform(F.filter("turns", is_own), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
+    return sides.select("conv_id", "speaker", F.size("turns").alias("n_turns"), F.size(trained).alias("n_trained"),
+                        text.alias("text"), trained.alias("trained"))
 
 
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

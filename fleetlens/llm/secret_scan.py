@@ -145,8 +145,13 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     covers it.
     """
     base = pattern_secrets(text or "")
-    added = [(start, 3, end) for start, end in assigned_secrets(text or "")
-             if not any(s <= start and end <= e for s, _, e in base)]
+    added, reach, at = [], 0, 0
+    for start, end in assigned_secrets(text or ""):
+        # The furthest end of the plain matches that begin here or before.
+        while at < len(base) and base[at][0] <= start:
+            reach, at = max(reach, base[at][2]), at + 1
+        if end > reach:
+            added.append((start, 3, end))
     return sorted(base + added)
 
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import map_batches, pinned, read
+from fleetlens.llm.batches import map_batches, numbered, pinned, read
 from fleetlens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -184,11 +184,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each near-duplicate group: one with the doc_id that names the group.
 
-    A row without a doc_id stays only if no row of its group has one.
+    A row without a doc_id stays only if no row of its group has one.  All columns stay as
+    they are, whatever their names.
     """
-    # Stored, so that each row keeps its number.
-    rows = pinned(docs.withColumn("_row", F.monotonically_increasing_id()))
-    stored = pinned(map_batches(rows.select("doc_id", "text", "_row"), partial(_fingerprints, words), "doc_id long, _row long, bits long"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    rows = numbered(docs)
+    stored = pinned(map_batches(rows.select("row.doc_id", "row.text", "n"), partial(_fingerprints, words), "doc_id long, n long, bits long"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "n")).alias("first")
     kept = _placed(stored.groupBy("bits").agg(first), radius).groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
+    return rows.join(kept.select("first.n"), "n", "left_semi").select("row.*")

@@ -13,6 +13,7 @@ import zlib
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from fleetlens.session import fresh_dir
 END_ID = 0
 # Ids after which a segment ends; a document is never divided.
 SEGMENT_IDS = 1_000_000
+# Ids in one range of documents, which one task sorts and writes.
+RANGE_IDS = 32_000_000
 _LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 
 
@@ -33,8 +36,9 @@ def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     padded[:len(ranks)] = longer
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4, dtype=np.uint8)[None, :] <= longer[:, None]
-    return control.tobytes(), ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used].tobytes()
+    places = int(longer.max(initial=0)) + 1
+    used = np.arange(places, dtype=np.uint8)[None, :] <= longer[:, None]
+    return control.tobytes(), ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :places][used].tobytes()
 
 
 def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -51,11 +55,13 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def _encoded(path: str, batch: pa.RecordBatch) -> dict:
+    """The documents' ids, and in the batch's first row how often each id occurs in the batch."""
     encode = encoder(path).encode
-    ids = [encode(t or "") for t in batch["text"].to_pylist()]
-    small = all(row.max(initial=0) < 1 << 16 for row in ids)
-    return {"doc_id": batch["doc_id"], "width": [2 if small else 4] * len(ids),
-            "ids": [np.append(row, END_ID).astype("<u2" if small else "<u4").tobytes() for row in ids]}
+    ids = [np.append(encode(t or ""), np.uint32(END_ID)) for t in batch["text"].to_pylist()]
+    counts = np.bincount(np.concatenate([*ids, np.zeros(0, np.uint32)]))
+    small = "<u2" if len(counts) <= 1 << 16 else "<u4"
+    return {"doc_id": batch["doc_id"], "width": [int(small[2])] * len(ids), "ids": [row.astype(small).tobytes() for row in ids],
+            "counts": [counts.astype("<u4").tobytes(), *[None] * (len(ids) - 1)][:len(ids)]}
 
 
 def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -66,17 +72,18 @@ def _counted(batches):
     """How often each id occurs in the partition."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        here = np.bincount(np.concatenate([*_ids(batch), np.zeros(0, np.int64)]).astype(np.int64), minlength=len(counts))
-        here[:len(counts)] += counts
-        counts = here
+        for row in batch["counts"].to_pylist():
+            here = np.frombuffer(row, "<u4")
+            counts = np.pad(counts, (0, max(0, len(here) - len(counts))))
+            counts[:len(here)] += here
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"id": found, "n": counts[found]})
 
 
-def ranked_ids(encoded: DataFrame) -> np.ndarray:
-    """All ids that occur, most frequent first; at most as many as the vocabulary has."""
-    counts = encoded.select("width", "ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.uint32)
+def id_counts(encoded: DataFrame) -> pd.DataFrame:
+    """All ids that occur and how often, most frequent first; at most as many as the vocabulary has."""
+    counts = encoded.select("counts").where("counts is not null").mapInArrow(_counted, "id long, n long")
+    return counts.groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").toPandas()
 
 
 def _segments(ranks, batches):
@@ -114,14 +121,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """
     spark = docs.sparkSession
     path = tokenizer or tokenizer_path()
-    map_batches(docs.select("doc_id", "text"), partial(_encoded, path), "doc_id long, width int, ids binary").write.option(
-        "compression", "zstd").parquet(f"{folder}/encoded")
+    map_batches(docs.select("doc_id", "text"), partial(_encoded, path), "doc_id long, width int, ids binary, counts binary").write.option(
+        "compression", "lz4_raw").parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
-    ids = ranked_ids(encoded)
+    counts = id_counts(encoded)
+    ids = counts["id"].to_numpy(np.uint32)
     spark.createDataFrame([(ids.astype("<u4").tobytes(),)], "ids binary").write.parquet(f"{folder}/ids")
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids), dtype=np.uint32)
-    ordered = encoded.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").sortWithinPartitions("doc_id")
+    ranges = max(spark.sparkContext.defaultParallelism, -(-int(counts["n"].sum()) // RANGE_IDS))
+    ordered = encoded.select("doc_id", "width", "ids").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
     segments = ordered.mapInArrow(partial(_segments, spark.sparkContext.broadcast(rank_of)),
                                   "segment long, n_ids long, doc_ids array<long>, lengths array<long>, control binary, data binary")
     segments.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{folder}/segments")
