@@ -86,25 +86,27 @@ def flight(share: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
 def landing(share: np.ndarray, size: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Decide the last open documents (two at most) so that the words come out as expected.
 
-    Whatever is decided leaves a gap in the words.  The documents, longest first, then close
+    Whatever is decided leaves a gap in the words.  The other documents, longest first, then close
     it: each is taken once more or less wherever that brings the total nearer, within
-    ``least`` and ``most``.  Only the few that fit the gap change.  Of all ways to decide the
-    open documents, the one that ends nearest counts, then the one that changes fewest.
+    ``least`` and ``most``.  Only the few that fit the gap change.  All ways to decide the open
+    documents and the two longest are tried: of those that end within half a median document,
+    the one with fewest changes counts, else the nearest.
     """
-    still = np.flatnonzero((share > 0) & (share < 1))
     longest_first = np.argsort(-size, kind="stable")
+    still = np.union1d(np.flatnonzero((share > 0) & (share < 1)), longest_first[:2])
+    near = np.median(size) / 2 if size.size else 0
     ways = []
     for choice in product((0.0, 1.0), repeat=still.size):
         taken = share.copy()
         taken[still] = choice
-        gap, changes = float((share - taken) @ size), 0
-        for unit in longest_first:
+        gap, changes = float((share - taken) @ size), float(np.abs(taken - share).sum())
+        for unit in longest_first[~np.isin(longest_first, still)]:
             if abs(gap) * 2 > size[unit] > 0:
                 step = np.clip(round(gap / size[unit]), least[unit] - taken[unit], most[unit] - taken[unit])
                 taken[unit] += step
                 gap -= step * size[unit]
                 changes += abs(step)
-        ways.append((abs(gap), changes, taken))
+        ways.append((max(near, abs(gap)), changes, taken))
     return min(ways, key=lambda way: way[:2])[2]
 
 
