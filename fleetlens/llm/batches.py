@@ -33,13 +33,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     """Replace each Arrow batch of rows by the columns that ``function`` returns for it."""
     importable(df.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow = to_arrow_schema(struct)
+    arrow, names = to_arrow_schema(struct), df.columns
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(function(batch), schema=arrow)
+            yield pa.RecordBatch.from_pydict(function(batch.rename_columns(names)), schema=arrow)
 
-    return df.mapInArrow(run, struct)
+    # Plain names on the way: mapInArrow takes a dot in a name for a path.
+    return df.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(run, struct)
 
 
 def pinned(df: DataFrame) -> DataFrame:
