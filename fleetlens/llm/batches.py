@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from fleetlens.session import prepare_session, work_root
 
 # ASCII white space; every other code point belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows that a function gets at once: what it makes of their texts must fit in memory beside them.
+PIECE_ROWS = 2_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,6 +31,13 @@ def importable(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = ":".join([home, *filter(None, places)])
 
 
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of PIECE_ROWS at most."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), PIECE_ROWS):
+            yield batch.slice(start, PIECE_ROWS)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Replace each Arrow batch of rows by the columns that ``function`` returns for it."""
     importable(df.sparkSession)
@@ -36,7 +45,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     arrow, names = to_arrow_schema(struct), df.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.RecordBatch.from_pydict(function(batch.rename_columns(names)), schema=arrow)
 
     # Plain names on the way: mapInArrow takes a dot in a name for a path.

@@ -59,8 +59,8 @@ def _encoded(path: str, batch: pa.RecordBatch) -> dict:
     encode = encoder(path).encode
     ids = [np.append(encode(t or ""), np.uint32(END_ID)) for t in batch["text"].to_pylist()]
     counts = np.bincount(np.concatenate([*ids, np.zeros(0, np.uint32)]))
-    small = "<u2" if len(counts) <= 1 << 16 else "<u4"
-    return {"doc_id": batch["doc_id"], "width": [int(small[2])] * len(ids), "ids": [row.astype(small).tobytes() for row in ids],
+    width = 2 if len(counts) <= 1 << 16 else 4
+    return {"doc_id": batch["doc_id"], "width": [width] * len(ids), "ids": [row.astype(f"<u{width}").tobytes() for row in ids],
             "counts": [counts.astype("<u4").tobytes(), *[None] * (len(ids) - 1)][:len(ids)]}
 
 

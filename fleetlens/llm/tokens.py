@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Encoded words that a worker remembers, and the longest of them; it starts afresh when there
 # are more, so what it holds stays under 200 MB.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 REMEMBERED_LENGTH = 40
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Where one of these runs ends and another begins, the tokenizer always splits.  An apostrophe
