@@ -9,7 +9,7 @@ batches one after another, without a driver-side loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import MAX_TYPE_NAME_CHARS
@@ -42,6 +42,28 @@ def apply_updates(current: DataFrame, updates: DataFrame, verdicts: DataFrame) -
     return kept.select("id", "type_name").unionByName(last.select("id", "type_name"))
 
 
+def name_periods(current: DataFrame, updates: DataFrame, verdicts: DataFrame, start: Column, every_minutes: int) -> DataFrame:
+    """(id, type_name, valid_from, valid_to): how long each name holds.
+
+    ``current`` holds before any update; batch b takes effect at ``start`` plus b times
+    ``every_minutes``, that instant included.  A null end is open.
+    """
+    at = F.timestamp_micros(F.unix_micros(start) + F.col("batch_no").cast("bigint") * (every_minutes * 60_000_000))
+    names = current.select("id", "type_name", F.lit(None).cast("timestamp").alias("valid_from")).unionByName(
+        accepted_updates(updates, verdicts).where("id is not null").select("id", "type_name", at.alias("valid_from")))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy(F.asc_nulls_first("valid_from")))
+    return names.withColumn("valid_to", following)
+
+
+def enrich_as_of(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """Attach the ``type_name`` that ``type_id`` had at ``event_ts``, null if it had none.  Periods
+    of an id don't overlap, so no event multiplies."""
+    held = ((F.col("type_id") == F.col("id"))
+            & (F.col("valid_from").isNull() | (F.col("event_ts") >= F.col("valid_from")))
+            & (F.col("valid_to").isNull() | (F.col("event_ts") < F.col("valid_to"))))
+    return events.join(periods, held, "left").drop("id", "valid_from", "valid_to")
+
+
 def batch_effects(current: DataFrame, updates: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per batch: inserts (ids new to the dimension as left by earlier batches) and
     renames (existing ids whose name differs byte for byte); zero when rejected."""

@@ -24,7 +24,8 @@ def agent_types_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.df.select(pos.alias("position"), "id", "type_name")
 
 
-def _updates(spark, data_dir) -> DataFrame:
+def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upsert batches of a data folder."""
     prepare_session(spark)
     return spark.read.schema(schemas.AGENT_TYPE_UPDATES).parquet(table_path(data_dir, inputs.UPDATES_TABLE))
 
@@ -61,7 +62,7 @@ def seed_dimension(spark: SparkSession, updates: DataFrame, current_path: str |
 def agent_types_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after applying the upsert batches in order, written as a new snapshot."""
     out = fresh_dir(spark, "agent_types_snapshot")
-    res = seed_dimension(spark, _updates(spark, data_dir),
+    res = seed_dimension(spark, read_updates(spark, data_dir),
                          table_path(data_dir, inputs.DIMENSION_TABLE), out)
     return res.snapshot
 
@@ -69,7 +70,7 @@ def agent_types_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upsert batch: accepted or why not, and the inserts and renames it makes."""
     current = read_dimension(spark, table_path(data_dir, inputs.DIMENSION_TABLE))
-    updates = _updates(spark, data_dir)
+    updates = read_updates(spark, data_dir)
     return dimops.batch_effects(current, updates, dimops.batch_verdicts(updates))
 
 

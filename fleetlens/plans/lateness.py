@@ -18,6 +18,16 @@ from fleetlens.session import work_root
 DEFAULT_DELAY_SECONDS = 90
 
 
+def kept_events(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """The records in the one-minute windows that the stream publishes, with ``window_start``."""
+    work_root(spark)
+    valid = inputs.valid(spark, data_dir).checkpoint(eager=True)
+    index = build_index(valid, 1, [delay_seconds])
+    kept = with_window_columns(drop_late(ev.known_events(valid, inputs.dimension(spark, data_dir)), index), 1)
+    final = index.final_watermark(delay_seconds)
+    return kept.limit(0) if final is None else closed_windows(kept, final, 1)
+
+
 def strict_metrics(spark: SparkSession, data_dir: str, window_minutes: int = 1,
                    delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """The stream's final output, computed as one bounded batch.

@@ -72,6 +72,25 @@ def valid_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_landed(spark, f"{out}/table", ingest.CLEAN_COLUMNS)
 
 
+def event_stream_without_retries(spark: SparkSession, data_dir: str, within_seconds: int = 90) -> DataFrame:
+    """Stream the event topic into an event table in which producer retries appear once."""
+    prepare_session(spark)
+    out = fresh_dir(spark, "events_once")
+    source = stream_records(spark, table_path(data_dir, inputs.EVENTS_TABLE), schemas.EVENT_RECORD)
+    ingest.wait(ingest.start_events_without_retries(source, inputs.dimension(spark, data_dir), f"{out}/table", f"{out}/_checkpoint", within_seconds))
+    return ingest.read_landed(spark, f"{out}/table", ingest.EVENT_COLUMNS)
+
+
+def metrics_incremental_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming metrics job, then add the records it dropped as late to the stored
+    partial results of its closed windows."""
+    prepare_session(spark)
+    out = fresh_dir(spark, "metrics_corrected")
+    job = MetricsStreamJob(spark, inputs.dimension(spark, data_dir), out, f"{out}/_checkpoint", keep_partials=True)
+    run_to_end(job, stream_records(spark, table_path(data_dir, inputs.EVENTS_TABLE), schemas.EVENT_RECORD))
+    return job.corrected_metrics()
+
+
 def metrics_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail the metrics topic by checkpointed stream into decoded, numbered rows."""
     prepare_session(spark)

@@ -13,6 +13,7 @@ from fleetlens.sources.dimension import Snapshot
 RAW_COLUMNS = ("topic_partition", "record_offset", "broker_ts", "record_key", "value")
 CLEAN_COLUMNS = ("topic_partition", "record_offset", "type_id", "type_name", "event_ts",
                  "latency_ms", "tool_calls")
+EVENT_COLUMNS = CLEAN_COLUMNS[2:]
 LANDED_TYPES = {
     "topic_partition": "INT", "record_offset": "BIGINT", "broker_ts": "TIMESTAMP", "record_key": "STRING", "value": "STRING",
     "type_id": "INT", "type_name": "STRING", "event_ts": "TIMESTAMP", "latency_ms": "INT", "tool_calls": "INT"}
@@ -42,6 +43,22 @@ def start_clean_events(source: DataFrame, dimension: Snapshot, out_path: str, ch
     return w.start()
 
 
+def start_events_without_retries(source: DataFrame, dimension: Snapshot, out_path: str, checkpoint_dir: str,
+                                 within_seconds: int = 90):
+    """The clean events with producer retries left out.
+
+    A record with the key and value of one less than ``within_seconds`` older is a retry.  What
+    is remembered of a record is its key and a digest of its value, until that time has passed.
+    Micro-batches must follow each other in arrival order.
+    """
+    marked = source.withColumn("digest", F.sha2("value", 256)).withWatermark("broker_ts", f"{int(within_seconds)} seconds")
+    parsed = ev.parse_events(marked, keep=("broker_ts", "record_key", "digest"))
+    once = ev.known_events(ev.valid_events(parsed), dimension).dropDuplicatesWithinWatermark(["record_key", "digest"])
+    rows = once.select(*EVENT_COLUMNS).withColumn("event_date", F.to_date("event_ts"))
+    return (rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint_dir)
+            .partitionBy("event_date").outputMode("append").trigger(availableNow=True).start())
+
+
 def wait(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
@@ -43,6 +43,12 @@ PENDING_SCHEMA = "window_start TIMESTAMP, type_id INT, tool_calls INT, n BIGINT,
 PROGRESS_SCHEMA = "max_event_us BIGINT, records BIGINT, late_dropped BIGINT"
 
 
+def partial_metrics(events: DataFrame) -> DataFrame:
+    """Per window, type and tool-call count, the number of events and their latency sum."""
+    return events.groupBy("window_start", "type_id", "tool_calls").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("latency_ms").cast("bigint")).alias("latency_sum"))
+
+
 @dataclass
 class MetricsStreamJob:
     """One deployment of the metrics job.
@@ -50,7 +56,8 @@ class MetricsStreamJob:
     ``source`` is a streaming DataFrame of event records (see ``sources.topics``);
     outputs go under ``out_dir``: ``metrics`` (the metrics table), ``messages`` (the
     wire JSON for the metrics topic), ``late`` (records dropped as late, counted per
-    batch) and ``_state``.  With ``kafka_servers`` and ``metrics_topic`` the messages also go
+    batch) and ``_state``.  With ``keep_partials``, ``partials`` keeps the partial aggregates of
+    closed windows and of late records, from which ``corrected_metrics`` follows.  With ``kafka_servers`` and ``metrics_topic`` the messages also go
     to that topic, at least once.
     """
 
@@ -62,6 +69,7 @@ class MetricsStreamJob:
     delay_seconds: int = 90
     kafka_servers: str | None = None
     metrics_topic: str | None = None
+    keep_partials: bool = False
 
     # ---- state ---------------------------------------------------------------
     def _path(self, kind: str, batch_id: int) -> str:
@@ -94,8 +102,7 @@ class MetricsStreamJob:
         flagged = flagged.withColumn("window_start", window_start(F.col("event_ts"), self.window_minutes))
         flagged = store(flagged)
         kept = flagged.where(~F.col("late"))
-        partial = kept.groupBy("window_start", "type_id", "tool_calls").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("latency_ms").cast("bigint")).alias("latency_sum"))
+        partial = partial_metrics(kept)
         merged = pending.unionByName(partial).groupBy("window_start", "type_id", "tool_calls").agg(
             F.sum("n").alias("n"), F.sum("latency_sum").alias("latency_sum"))
         merged = store(merged)
@@ -107,6 +114,10 @@ class MetricsStreamJob:
             end = window_end(F.col("window_start"), self.window_minutes)
             closed, still_open = merged.where(end <= final), merged.where(end > final)
 
+        if self.keep_partials:
+            late = partial_metrics(flagged.where(F.col("late")))
+            (closed.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+             .write.mode("overwrite").parquet(self._path("partials", batch_id)))
         metrics = self.finish(closed)
         metrics.write.mode("overwrite").parquet(self._path("metrics", batch_id))
         messages = metrics.select(metric_message_value(F.col("time"), F.col("type_name"), F.col("avg_latency_ms"),
@@ -124,15 +135,27 @@ class MetricsStreamJob:
         spark.createDataFrame([(index.max_event_us, records, late_count)], PROGRESS_SCHEMA).write.mode(
             "overwrite").parquet(self._path("_state/progress", batch_id))
 
-    def finish(self, closed: DataFrame) -> DataFrame:
-        """Metric rows from the closed windows' partial aggregates."""
+    def finish(self, closed: DataFrame, *more: Column) -> DataFrame:
+        """Metric rows from the closed windows' partial aggregates, with further aggregates of them."""
         per = closed.groupBy("window_start", "type_id").agg(
             round_tenth(F.sum("latency_sum").cast("double") / F.sum("n").cast("double")).alias("avg_latency_ms"),
-            F.percentile("tool_calls", 0.5, F.col("n")).alias("median_tool_calls_count"))
+            F.percentile("tool_calls", 0.5, F.col("n")).alias("median_tool_calls_count"), *more)
         named = ev.enrich(per, self.dimension, "inner")
         return named.select("window_start", "type_id", "type_name",
                             hhmm_label(F.col("window_start")).alias("time"),
-                            "avg_latency_ms", "median_tool_calls_count")
+                            "avg_latency_ms", "median_tool_calls_count", *per.columns[4:])
+
+    def corrected_metrics(self) -> DataFrame:
+        """The published windows with their late records added, and windows of late records only.
+
+        Late records join the stored partial results, so no event is read again.  They are
+        stored by micro-batch like all output: one that is replayed adds nothing twice.
+        ``events`` counts all records of a window, ``late_events`` the late ones.
+        """
+        path = f"{self.out_dir}/partials"
+        stored = f"{PENDING_SCHEMA}, late BOOLEAN"
+        partials = self.spark.read.schema(stored).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], stored)
+        return self.finish(partials, F.sum("n").alias("events"), F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late_events"))
 
     # ---- running ---------------------------------------------------------------
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None):
