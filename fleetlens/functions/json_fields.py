@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# All white space of Unicode, and the four separators that count as such in ASCII.
+WHITE_SPACE = r"\t-\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+
+
 def parse_json_text(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is not one valid JSON value.
 
@@ -19,25 +23,46 @@ def parse_json_text(text: Column) -> Column:
     first element of an array whose second is a hash of the text: anything after the value
     would move that hash away.
     """
-    mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
-    return F.transform(F.array(pair), whole)[0]
+    return F.transform(F.array(parse_marked(text)), lambda v: F.when(is_whole(v, text_mark(text)), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+# Where a value parsed with ``parse_marked`` stands.
+MARKED = "$[0]"
+
+
+def text_mark(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def parse_marked(text: Column) -> Column:
+    """The text's value and its mark as one VARIANT array: fields can be read from it without
+    copying the value, once ``is_whole`` holds."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), text_mark(text).cast("string"), F.lit("]")))
+
+
+def is_whole(marked: Column, mark: Column) -> Column:
+    """Whether the text was one valid JSON value."""
+    return F.try_variant_get(marked, "$[1]", "bigint") == mark
 
 
-def field_int(variant: Column, field: str) -> Column:
-    """A top-level field as a 32-bit integer, null when it does not convert."""
-    # The conversion trims control characters as if they were white space.
-    controls = F.coalesce(field_string(variant, field).rlike(r"[\x00-\x08\x0E-\x1B\x7F]"), F.lit(False))
-    return F.when(~controls, F.try_variant_get(variant, f"$.{field}", "int"))
+def field_int(variant: Column, field: str, root: str = "$") -> Column:
+    """A field of the object at ``root`` as a 32-bit integer, null when it does not convert."""
+    number = F.try_variant_get(variant, f"{root}.{field}", "int")
+    text = field_string(variant, field, root)
+    # The conversion trims control characters as if they were white space, and does not trim
+    # white space outside ASCII.  Only text with such characters is looked at more closely.
+    bare = F.regexp_replace(text, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
+    return (F.when(number.cast("string") == text, number)
+            .when(text.rlike(r"[^\x20-\x7E]"), F.when(bare.rlike(r"^[+-]?[0-9]+\z"), bare.try_cast("int")))
+            .otherwise(number))
 
 
 def field_double(variant: Column, field: str) -> Column:
     return F.try_variant_get(variant, f"$.{field}", "double")
 
 
-def field_string(variant: Column, field: str) -> Column:
-    return F.try_variant_get(variant, f"$.{field}", "string")
+def field_string(variant: Column, field: str, root: str = "$") -> Column:
+    return F.try_variant_get(variant, f"{root}.{field}", "string")
 
 
 def field_kind(variant: Column, field: str) -> Column:

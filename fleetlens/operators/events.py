@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_fields import (field_int, field_string, is_json_object, is_json_string,
-                                             parse_json_text)
+from fleetlens.functions.json_fields import (MARKED, field_int, field_string, is_json_object, is_json_string, is_whole,
+                                             parse_json_text, parse_marked, text_mark)
 from fleetlens.functions.times import iso_utc_to_timestamp
 from fleetlens.sources.dimension import Snapshot
 
@@ -35,13 +35,13 @@ def parse_events(records: DataFrame, keep: Sequence[str] = ("topic_partition", "
     rewritten into fresh parses of the text.
     """
     keep = list(keep)
-    variant = records.select(*keep, F.explode(F.array(parse_json_text(F.col("value")))).alias("_v"))
+    variant = records.select(*keep, text_mark(F.col("value")).alias("_mark"), F.explode(F.array(parse_marked(F.col("value")))).alias("_v"))
     v = F.col("_v")
     typed = F.struct(
-        field_int(v, "type_id").alias("_type_id"),
-        iso_utc_to_timestamp(field_string(v, "event_time")).alias("_event_ts"),
-        field_int(v, "latency_ms").alias("_latency_ms"),
-        field_int(v, "tool_calls_count").alias("_tool_calls"),
+        F.when(is_whole(v, F.col("_mark")), field_int(v, "type_id", MARKED)).alias("_type_id"),
+        iso_utc_to_timestamp(field_string(v, "event_time", MARKED)).alias("_event_ts"),
+        field_int(v, "latency_ms", MARKED).alias("_latency_ms"),
+        field_int(v, "tool_calls_count", MARKED).alias("_tool_calls"),
     )
     fields = variant.select(*keep, F.inline(F.array(typed)))
     ok = (F.col("_type_id").isNotNull() & F.col("_event_ts").isNotNull()

@@ -93,7 +93,8 @@ def lateness_by_delay_setting(spark: SparkSession, data_dir: str,
                               delays_seconds=(30, 60, 90, 120, 300)) -> DataFrame:
     """For each candidate delay, how many known-type records would be dropped as late."""
     dim = inputs.dimension(spark, data_dir)
-    valid = inputs.valid(spark, data_dir)
+    work_root(spark)
+    valid = inputs.valid(spark, data_dir).checkpoint(eager=True)
     index = build_index(valid, 1, list(delays_seconds))
     flagged = flag_late(ev.known_events(valid, dim), index)
     per = flagged.groupBy("delay_seconds").agg(

@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 
 EPOCH = datetime(1970, 1, 1)
-INT_RE = re.compile(r"[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*")
+INT_RE = re.compile(r"\s*([+-]?[0-9]+)\s*")
 TIME_RE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
                      r"\.([0-9]{1,6})[Zz]")
 SENTINEL = (-1, EPOCH, -1, -1)
