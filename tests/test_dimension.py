@@ -45,7 +45,7 @@ def test_seed_and_batch_check_match_sequential_model(spark, small_dir, odd_dir):
 
 
 def test_upsert_is_idempotent_and_never_overwrites_its_input(spark, small_dir):
-    updates = dimension._updates(spark, small_dir)
+    updates = dimension.read_updates(spark, small_dir)
     root = tempfile.mkdtemp(prefix="fleetlens-dim-")
     first = dimension.seed_dimension(spark, updates, None, f"{root}/v1")
     second = dimension.seed_dimension(spark, updates, f"{root}/v1", f"{root}/v2")
