@@ -81,3 +81,10 @@ def is_json_number(variant: Column, field: str) -> Column:
 
 def is_json_object(variant: Column) -> Column:
     return F.schema_of_variant(variant).startswith("OBJECT")
+
+
+def json_type(variant: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    kind = F.schema_of_variant(variant)
+    return (F.when(kind.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number"))

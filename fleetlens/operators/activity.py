@@ -1,7 +1,7 @@
-"""Spells of activity and lasting shifts of latency, per agent type.
+"""Spells of activity, requests at the same time and lasting shifts of latency, per agent type.
 
-Both work on one row per type and minute, so a busy type's events are combined before any
-ordering, and what one task orders is bounded by the time span.
+All work on rows combined by type and time, so a busy type's events are never ordered one by
+one, and what one task orders is bounded by the time span.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import window_start
 
+MINUTE_MS = 60_000
+
 
 def activity_sessions(events: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Each type's unbroken spells: one ends where the next event is ``gap_minutes`` or more later."""
@@ -26,6 +28,39 @@ def activity_sessions(events: DataFrame, gap_minutes: int = 5) -> DataFrame:
     return spells.select("type_id", "session_start", "session_end", "events", (F.col("latency_sum") / F.col("events")).alias("mean_latency_ms"))
 
 
+def requests_in_flight(requests: DataFrame) -> DataFrame:
+    """How many of a type's requests ran at the same time, for each minute in which any did.
+
+    A request runs for ``latency_ms`` up to ``event_ts``, that instant left out.  Starts and
+    ends are first summed by millisecond, so a task orders at most the 60,000 of one type and
+    minute.  What runs on from earlier minutes is a running sum over one row for each minute.
+    """
+    end = F.unix_millis("event_ts")
+    turn = lambda at, change: F.struct(at.alias("at"), F.lit(change).alias("change"))
+    changes = (requests.select("type_id", F.inline(F.array(turn(end - F.col("latency_ms"), 1), turn(end, -1))))
+               .groupBy("type_id", "at").agg(F.sum("change").alias("change")).withColumn("minute", F.floor(F.col("at") / MINUTE_MS)))
+    within = Window.partitionBy("type_id", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of equal numbers the earliest moment is wanted, so its time counts negative.
+    peak = lambda number, at: F.struct(number.alias("number"), (-at).alias("before"))
+    minutes = changes.withColumn("number", F.sum("change").over(within)).groupBy("type_id", "minute").agg(
+        F.max(peak(F.col("number"), F.col("at"))).alias("peak"), F.min("at").alias("first"), F.sum("change").alias("net"),
+        F.sum(F.col("change") * ((F.col("minute") + 1) * MINUTE_MS - F.col("at"))).alias("time"))
+    order = Window.partitionBy("type_id").orderBy("minute")
+    upto = F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = minutes.select("*", upto.alias("after"), (upto - F.col("net")).alias("before"), F.lead("minute").over(order).alias("next"))
+    start = F.col("minute") * MINUTE_MS
+    reached = peak(F.col("before") + F.col("peak.number"), -F.col("peak.before"))
+    changing = carried.select("type_id", "minute", F.when(F.col("first") > start, F.greatest(reached, peak(F.col("before"), start))).otherwise(reached).alias("peak"),
+                              (F.col("before") * MINUTE_MS + F.col("time")).alias("time"))
+    # Minutes in which nothing starts or ends, but something runs.
+    steady = (carried.where((F.col("after") > 0) & (F.col("next") > F.col("minute") + 1))
+              .select("type_id", F.explode(F.sequence(F.col("minute") + 1, F.col("next") - 1)).alias("minute"), "after")
+              .select("type_id", "minute", peak(F.col("after"), start).alias("peak"), (F.col("after") * MINUTE_MS).alias("time")))
+    return changing.unionAll(steady).where("peak.number > 0").select(
+        F.timestamp_millis(start).alias("window_start"), "type_id", F.col("peak.number").alias("peak_in_flight"),
+        F.timestamp_millis(-F.col("peak.before")).alias("peak_at"), (F.col("time") / MINUTE_MS).alias("mean_in_flight"))
+
+
 def change_points(events: DataFrame, slack: float = 0.5, threshold: float = 5.0) -> DataFrame:
     """Lasting shifts of a type's mean latency, by cumulative sums in both directions.
 

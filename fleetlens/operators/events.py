@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_fields import (MARKED, field_int, field_string, is_json_object, is_json_string, is_whole,
-                                             parse_json_text, parse_marked, text_mark)
+                                             json_type, parse_json_text, parse_marked, text_mark)
 from fleetlens.functions.times import iso_utc_to_timestamp
 from fleetlens.sources.dimension import Snapshot
 
@@ -97,3 +97,16 @@ def event_time_texts(records: DataFrame) -> DataFrame:
         "topic_partition", "record_offset",
         field_string(F.col("_v"), "event_time").alias("event_time_text"),
     ).withColumn("event_ts", iso_utc_to_timestamp(F.col("event_time_text")))
+
+
+def message_fields(records: DataFrame) -> DataFrame:
+    """Every top-level field name of the records that are JSON objects, with its JSON type,
+    the number of records that have it so, and the broker times of the first and the last.
+
+    A field repeated in one object counts once, by its last value.
+    """
+    values = records.select("broker_ts", F.explode(F.array(parse_json_text(F.col("value")))).alias("_v"))
+    fields = values.where(is_json_object(F.col("_v"))).select(
+        "broker_ts", F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("field", "_value"))
+    return fields.groupBy("field", json_type(F.col("_value")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_broker_ts"), F.max("broker_ts").alias("last_broker_ts"))

@@ -1,5 +1,5 @@
 """Jobs over the whole event history: exact and stored percentiles, names as of each event's
-time, spells of activity, lasting shifts and the turnover of keys."""
+time, spells of activity, requests at the same time, lasting shifts and the turnover of keys."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import activity, summaries
 from fleetlens.operators import dimension as dimops
+from fleetlens.operators import events as ev
 from fleetlens.operators.quantiles import exact_percentiles
 from fleetlens.plans import inputs
 from fleetlens.plans.dimension import read_updates
@@ -59,6 +60,19 @@ def agent_type_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 5
     return activity.activity_sessions(known_events(spark, data_dir), gap_minutes)
 
 
+def requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent type and minute, how many requests ran at the same time at the peak and on average.
+
+    Records equal in key and text are retries of one request.  They are told by a digest, so
+    that their text isn't shuffled.
+    """
+    dim = inputs.dimension(spark, data_dir)
+    key = F.coalesce(F.concat(F.length("record_key").cast("string"), F.lit(":"), F.col("record_key")), F.lit("-"))
+    records = inputs.event_records(spark, data_dir).withColumn("request", F.unhex(F.sha2(F.concat(key, F.col("value")), 256)))
+    events = ev.known_events(ev.valid_events(ev.parse_events(records, keep=("request",))), dim)
+    return activity.requests_in_flight(events.select("request", "type_id", "event_ts", "latency_ms").distinct())
+
+
 def latency_change_points(spark: SparkSession, data_dir: str, slack: float = 0.5, threshold: float = 5.0) -> DataFrame:
     """When an agent type's latency shifted lastingly, over the windows that the stream publishes."""
     return activity.change_points(kept_events(spark, data_dir), slack, threshold)

@@ -203,3 +203,8 @@ def latency_against_recent_baseline(spark: SparkSession, data_dir: str, minutes:
         F.coalesce(F.sum("events").over(before), F.lit(0)).alias("baseline_events"),
         (F.sum("_sum").over(before) / F.sum("events").over(before)).alias("baseline_latency_ms"))
     return baseline.withColumn("latency_ratio", F.col("mean_latency_ms") / F.col("baseline_latency_ms"))
+
+
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the topic's messages carry, with which JSON types, and since when."""
+    return ev.message_fields(inputs.event_records(spark, data_dir))

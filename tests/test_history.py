@@ -118,6 +118,54 @@ def test_a_gap_of_exactly_the_limit_parts_sessions(spark):
     assert [(r.session_start, r.events) for r in activity.activity_sessions(events).orderBy("session_start").collect()] == [(times[0], 1), (times[1], 2), (times[3], 1)]
 
 
+def slow_flights(requests):
+    """{minute: (peak, its first moment, mean)} of one type's (start, end) in milliseconds, moment by moment."""
+    turns = Counter()
+    for start, end in requests:
+        turns[start] += 1
+        turns[end] -= 1
+    # Minute starts are moments too, as long as anything runs.
+    moments, found, running = sorted(turns), {}, 0
+    for at, until in zip(moments, [*moments[1:], moments[-1]]):
+        running += turns[at]
+        while at < until and running:
+            minute = at // 60_000
+            stop = min(until, (minute + 1) * 60_000)
+            peak, first, time = found.get(minute, (0, 0, 0))
+            found[minute] = (*((running, at) if running > peak else (peak, first)), time + running * (stop - at))
+            at = stop
+    return {minute: (peak, first, time / 60_000) for minute, (peak, first, time) in found.items()}
+
+
+def millis(ts):
+    return (ts - model.EPOCH) // timedelta(milliseconds=1)
+
+
+def flights(rows):
+    return {(r.type_id, millis(r.window_start) // 60_000): (r.peak_in_flight, millis(r.peak_at), r.mean_in_flight) for r in rows}
+
+
+def test_requests_in_flight_equal_a_walk_through_time(spark, folder, known):
+    once = known.drop_duplicates(["record_key", "value"])
+    want = {(type_id, minute): row for type_id, own in once.groupby("type_id")
+            for minute, row in slow_flights([(millis(t) - v, millis(t)) for t, v in zip(own["event_ts"], own["latency_ms"])]).items()}
+    found = history.requests_in_flight(spark, folder).collect()
+    assert flights(found) == want and len(found) == len(want)
+    assert round(sum(r.mean_in_flight for r in found) * 60_000) == once["latency_ms"].sum()
+
+
+def test_long_requests_and_turns_on_the_minute(spark):
+    prepare_session(spark)
+    # End (milliseconds after START) and latency: over many minutes, from minute to minute, a tie, before and after a gap.
+    cases = {1: [(600_000, 500_000), (600_000, 60_000), (660_000, 60_000)], 2: [(60_000, 60_000)], 3: [(5, 5), (10, 5), (3_000_000, 1)], 4: [(0, (1 << 31) - 1), (7, 9)]}
+    events = spark.createDataFrame([(t, START + timedelta(milliseconds=end), latency) for t, own in cases.items() for end, latency in own],
+                                   "type_id int, event_ts timestamp, latency_ms int")
+    at = millis(START)
+    want = {(t, minute): row for t, own in cases.items() for minute, row in slow_flights([(at + end - latency, at + end) for end, latency in own]).items()}
+    assert flights(activity.requests_in_flight(events).collect()) == want
+    assert activity.requests_in_flight(events.where("false")).count() == 0
+
+
 def slow_shifts(windows):
     """(direction, start, detected, end, peak) of one type's windows {start: latencies}."""
     every = [v for own in windows.values() for v in own]

@@ -4,12 +4,14 @@ import math
 import os
 import statistics
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
+from fleetlens.operators import events as ev
 from fleetlens.plans import dashboard, reports, telemetry
+from fleetlens.session import prepare_session
 from tests import model
 
 MINUTE = timedelta(minutes=1)
@@ -155,3 +157,39 @@ def test_metric_names_not_in_dimension(spark, events):
     names = {r.type_name for r in dashboard.metrics_topic_replay(spark, events.folder).collect()}
     found = {r.type_name for r in dashboard.metric_names_not_in_dimension(spark, events.folder).collect()}
     assert found == names - set(events.names.values())
+
+
+JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+
+
+def slow_fields(messages):
+    """{(field, type): [records, first, last]} of (broker time, text)."""
+    found = {}
+    for at, text in messages:
+        try:
+            value = json.loads(text)
+        except (TypeError, ValueError):
+            continue
+        for field, own in value.items() if isinstance(value, dict) else ():
+            n, first, last = found.get((field, JSON_TYPES[type(own)]), (0, at, at))
+            found[field, JSON_TYPES[type(own)]] = n + 1, min(first, at), max(last, at)
+    return found
+
+
+def test_message_fields(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        rows = reports.message_field_report(spark, folder).collect()
+        raw = Events(folder).raw
+        assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == slow_fields(zip(raw["broker_ts"], raw["value"]))
+
+
+def test_message_fields_of_odd_texts(spark):
+    prepare_session(spark)
+    # Made up for the test: escapes, repeated and nested fields, names that differ by case or a space, cut-off text.
+    texts = ['{"a": 1, "A": "x", "a ": null}', '{"\\u0061": 2.5, "n": {"a": true}, "l": [1, "a"]}', '{"a": 1, "a": false}', '{"a": 1} x', '{"a": ', "[]", "7", "", None, "{}",
+             '{"": 1e300, "b.c": 123456789012345678901234567890, "$": [], "d": {}}']
+    at = datetime(2027, 1, 5)
+    rows = [(at + i * MINUTE, text) for i, text in enumerate(texts)]
+    found = ev.message_fields(spark.createDataFrame(rows, "broker_ts timestamp, value string")).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == slow_fields(rows) and ("a", "boolean") in slow_fields(rows)
