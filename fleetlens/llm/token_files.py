@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import map_batches, read
-from fleetlens.llm.tokens import encoder, tokenizer_path
+from fleetlens.llm.tokens import encoder, forget_words, tokenizer_path
 from fleetlens.session import fresh_dir
 
 END_ID = 0
@@ -27,6 +27,8 @@ END_ID = 0
 SEGMENT_IDS = 1_000_000
 # Ids in one range of documents, which one task sorts and writes.
 RANGE_IDS = 32_000_000
+# Written partitions, a row of two numbers each, up to which their places are broadcast (under 64 MB).
+BROADCAST_PARTS = 500_000
 _LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 
 
@@ -88,14 +90,15 @@ def id_counts(encoded: DataFrame) -> pd.DataFrame:
 
 def _segments(ranks, batches):
     """Consecutive documents of a partition as segments, numbered in order."""
-    rank_of, number, docs, rows = ranks.value, 0, [], []
+    forget_words()
+    rank_of, number, before, docs, rows = ranks.value, 0, 0, [], []
 
     def segment():
         control, data = encode_ranks(rank_of[np.concatenate(rows)])
         return pa.RecordBatch.from_pydict(
-            {"segment": [number], "n_ids": [sum(map(len, rows))], "doc_ids": [docs], "lengths": [list(map(len, rows))],
+            {"segment": [number], "before": [before], "n_ids": [held], "doc_ids": [docs], "lengths": [list(map(len, rows))],
              "control": [control], "data": [data]},
-            schema=pa.schema([("segment", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+            schema=pa.schema([("segment", pa.int64()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                               ("lengths", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())]))
 
     held = 0
@@ -106,7 +109,7 @@ def _segments(ranks, batches):
             held += len(row)
             if held >= SEGMENT_IDS:
                 yield segment()
-                number, docs, rows, held = number + 1, [], [], 0
+                number, before, docs, rows, held = number + 1, before + held, [], [], 0
     if rows:
         yield segment()
 
@@ -115,7 +118,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """Encode ``docs`` (doc_id, text) and write segments and ids by rank under ``folder``.
 
     ``folder``/segments is a Parquet table; each row holds the control and data bytes of a
-    run of documents in ascending doc_id order, and ``part`` and ``segment`` order the rows.
+    run of documents in ascending doc_id order, ``part`` and ``segment`` order the rows, and
+    ``before`` counts the ids of the part before the segment.
     ``folder``/ids lists the ids by rank.  END_ID closes every document; a null or empty text
     has that id alone.  Documents without an id come first; equal ids are kept side by side.
     """
@@ -132,13 +136,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ranges = max(spark.sparkContext.defaultParallelism, -(-int(counts["n"].sum()) // RANGE_IDS))
     ordered = encoded.select("doc_id", "width", "ids").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
     segments = ordered.mapInArrow(partial(_segments, spark.sparkContext.broadcast(rank_of)),
-                                  "segment long, n_ids long, doc_ids array<long>, lengths array<long>, control binary, data binary")
+                                  "segment long, before long, n_ids long, doc_ids array<long>, lengths array<long>, control binary, data binary")
     segments.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{folder}/segments")
 
 
 def _decoded(ids_by_rank, digest: bool, batch: pa.RecordBatch) -> dict:
+    forget_words()
     out = {"doc_id": [], "start": [], "n_tokens": [], "ids_crc32" if digest else "ids": []}
-    for row in batch.to_pylist():
+    # A segment at a time: together they may be as large as the batch's limit.
+    for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
         ids = ids_by_rank.value[decode_ranks(row["control"], row["data"], row["n_ids"])]
         start = 0
         for doc_id, length in zip(row["doc_ids"], row["lengths"]):
@@ -159,16 +165,13 @@ def read_token_files(spark: SparkSession, folder: str, digest: bool = False) ->
     """
     segments = spark.read.parquet(f"{folder}/segments")
     ids = spark.sparkContext.broadcast(np.frombuffer(spark.read.parquet(f"{folder}/ids").first().ids, "<u4"))
-    # One row for each written partition, then sums within a partition.
-    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("parts_before"))
-    within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (segments.select("part", "segment", "n_ids").join(parts, "part")
-              .select("part", "segment", (F.col("parts_before") + F.coalesce(F.sum("n_ids").over(within), F.lit(0))).alias("before")))
+    # One row for each written partition.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
+    placed = segments.join(F.broadcast(parts) if parts.count() <= BROADCAST_PARTS else parts, "part").select(
+        (F.col("parts_before") + F.col("before")).alias("before"), "n_ids", "doc_ids", "lengths", "control", "data")
     column = "ids_crc32 long" if digest else "ids array<long>"
-    return map_batches(segments.join(starts, ["part", "segment"]),
-                       partial(_decoded, ids, digest), f"doc_id long, start long, n_tokens long, {column}")
+    return map_batches(placed, partial(_decoded, ids, digest), f"doc_id long, start long, n_tokens long, {column}")
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

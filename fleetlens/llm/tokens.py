@@ -7,6 +7,7 @@ space-separated words in a row, and a repeated word need not be encoded again.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -112,3 +113,10 @@ def encoder(path: str) -> WordEncoder:
     """This process's encoder for a tokenizer file, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Free the memory of this process's encoders, once a task only handles ids."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        gc.collect()
