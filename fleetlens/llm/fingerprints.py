@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetlens.llm.batches import map_batches
+from fleetlens.llm.batches import map_batches, packed, pinned, same
 
 SEED = 11
 # Bits in which near fingerprints may differ.
@@ -29,6 +29,8 @@ RADIUS = 3
 VOTES = 65_536
 # Fingerprints that one comparison holds against each other.
 CELL = 1024
+# A fingerprint of more than one in so many documents is frequent; there are fewer of these than that.
+FREQUENT = 1000
 
 
 def fingerprint(text: str | None) -> int:
@@ -142,3 +144,20 @@ def near_documents(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     near = counted.groupBy("bits").agg(F.sum("near").alias("near"))
     return different.join(near, "bits", "left").select(
         "bits", "documents", (F.coalesce("near", F.lit(0)) + F.col("documents") - 1).alias("near"))
+
+
+def with_near_documents(prints: DataFrame, fingerprint: str = "fingerprint", radius: int = RADIUS) -> DataFrame:
+    """``prints`` with a further column ``n_near``: how many other documents have a fingerprint
+    within ``radius`` bits of the row's own, in the column named ``fingerprint``.
+
+    Frequent fingerprints, fewer than FREQUENT, are broadcast, so documents with many copies
+    stay where they are; the others meet their counts by shuffle.  All other columns stay,
+    whatever their names.  Null is near null alone.  ``prints`` is read several times.
+    """
+    rows = packed(prints)
+    own = F.col("row")[fingerprint]
+    near = pinned(near_documents(rows.select(own), radius))
+    frequent = F.col("documents") * FREQUENT > (near.agg(F.sum("documents")).first()[0] or 0)
+    few, met = F.broadcast(near.where(frequent)), same(own, F.col("bits"))
+    others = rows.join(few, met, "left_anti").join(near.where(~frequent), met)
+    return rows.join(few, met).unionAll(others).select("row.*", F.col("near").alias("n_near"))

@@ -88,6 +88,18 @@ def test_near_documents_equal_every_distance(spark, monkeypatch, cell):
     assert len(found) == len(want) and {r.bits: (r.documents, r.near) for r in found} == want
 
 
+@pytest.mark.parametrize("frequent", [1, 10, 1000])
+def test_every_document_gets_its_count_however_frequent(spark, monkeypatch, frequent):
+    monkeypatch.setattr(fingerprints, "FREQUENT", frequent)
+    prints = [5] * 40 + [4] * 3 + [-1, -2, 1 << 40] + [None] * 2
+    rows = spark.createDataFrame([(i, p, -i, str(i)) for i, p in enumerate(prints)], "near long, bits long, documents long, `a.b` string")
+    found = fingerprints.with_near_documents(rows, "bits")
+    near = lambda p, q: p == q if p is None or q is None else ((p ^ q) & (1 << 64) - 1).bit_count() <= 3
+    assert found.columns == [*rows.columns, "n_near"]
+    assert sorted(map(tuple, found.collect())) == [(i, p, -i, str(i), sum(near(p, q) for q in prints) - 1) for i, p in enumerate(prints)]
+    assert fingerprints.with_near_documents(rows.limit(0), "bits").collect() == []
+
+
 def slow_search(docs, text, results):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     held = [(i, split(t)) for i, t in docs if i is not None and split(t)]
