@@ -106,13 +106,13 @@ METRIC_COLUMNS = ("window_start", "type_id", "type_name", "time", "avg_latency_m
 
 def _hourly_landings(spark: SparkSession, data_dir: str, folder: str) -> Iterator[DataFrame]:
     """Land the event table in ``folder`` one broker hour after another, as an hourly export
-    does; after each hour, the folder as a stream."""
-    records = inputs.event_records(spark, data_dir, to_parse=False)
-    hour = F.unix_micros(F.date_trunc("hour", "broker_ts"))
-    for start in sorted(r.us for r in records.select(hour.alias("us")).distinct().collect()):
-        at = lambda us: F.timestamp_micros(F.lit(us))
-        (records.where((F.col("broker_ts") >= at(start)) & (F.col("broker_ts") < at(start + 3_600_000_000)))
-         .write.mode("append").parquet(folder))
+    does; after each hour, the folder as a stream.  The table is read once, to part it by hour."""
+    parted = fresh_dir(spark, "event_hours")
+    inputs.event_records(spark, data_dir, to_parse=False).withColumn("hour", F.unix_micros(F.date_trunc("hour", "broker_ts"))).write.partitionBy(
+        "hour").parquet(parted)
+    hours = spark.read.schema(f"{schemas.EVENT_RECORD}, hour BIGINT").parquet(parted)
+    for start in sorted(r.hour for r in hours.select("hour").distinct().collect()):
+        hours.where(F.col("hour") == start).drop("hour").write.mode("append").parquet(folder)
         yield stream_records(spark, folder, schemas.EVENT_RECORD)
 
 
