@@ -45,6 +45,24 @@ def is_whole(marked: Column, mark: Column) -> Column:
     return F.try_variant_get(marked, "$[1]", "bigint") == mark
 
 
+# Numbers of more digits than this are not read as JSON.
+MAX_DIGITS = 1000
+
+
+def plain_field_texts(text: Column, *fields: str) -> Column:
+    """The texts of an object's fields, and last the text's mark, by one pass without a VARIANT.
+
+    The mark is added to the object as a last field, so it is found only if the text was one
+    valid JSON object.  It is null for texts that need a closer look: with an escape, single
+    quotes or control characters (which this pass would let through), a null (which a repeated
+    field may end with) or room for a number too long to be read.
+    """
+    plain = (F.octet_length(text) <= MAX_DIGITS) & text.startswith("{") & text.endswith("}") & (
+        ~text.contains("null")) & ~text.rlike(r"[\x00-\x1F'\\]")
+    marked = F.concat(F.substring(text, F.lit(1), F.length(text) - 1), F.lit(',"_mark":'), text_mark(text).cast("string"), F.lit("}"))
+    return F.json_tuple(F.when(plain, marked), *fields, "_mark")
+
+
 def field_int(variant: Column, field: str, root: str = "$") -> Column:
     """A field of the object at ``root`` as a 32-bit integer, null when it does not convert."""
     number = F.try_variant_get(variant, f"{root}.{field}", "int")

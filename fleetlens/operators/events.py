@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_fields import (MARKED, field_int, field_string, is_json_object, is_json_string, is_whole,
-                                             json_type, parse_json_text, parse_marked, text_mark)
+                                             json_type, parse_json_text, parse_marked, plain_field_texts, text_mark)
 from fleetlens.functions.times import iso_utc_to_timestamp
 from fleetlens.sources.dimension import Snapshot
 
@@ -20,6 +20,21 @@ SENTINEL_LATENCY = -1
 SENTINEL_TOOL_CALLS = -1
 
 
+MESSAGE_FIELDS = ("type_id", "event_time", "latency_ms", "tool_calls_count")
+
+
+def _typed(type_id: Column, event_time: Column, latency_ms: Column, tool_calls: Column) -> Column:
+    return F.struct(type_id.alias("_type_id"), iso_utc_to_timestamp(event_time).alias("_event_ts"),
+                    latency_ms.alias("_latency_ms"), tool_calls.alias("_tool_calls"))
+
+
+def _converted(text: Column) -> Column:
+    """The typed fields of any message text, by the full conversion rules."""
+    return F.transform(F.array(parse_marked(text)), lambda v: _typed(
+        F.when(is_whole(v, text_mark(text)), field_int(v, "type_id", MARKED)), field_string(v, "event_time", MARKED),
+        field_int(v, "latency_ms", MARKED), field_int(v, "tool_calls_count", MARKED)))[0]
+
+
 def parse_events(records: DataFrame, keep: Sequence[str] = ("topic_partition", "record_offset"),
                  with_status: bool = False) -> DataFrame:
     """Turn each record's JSON value into (type_id, event_ts, latency_ms, tool_calls).
@@ -30,20 +45,20 @@ def parse_events(records: DataFrame, keep: Sequence[str] = ("topic_partition", "
     (-1, 1970-01-01T00:00:00Z, -1, -1); nothing raises.  Columns in ``keep`` pass
     through; ``with_status`` adds a boolean ``parsed``.
 
-    The JSON text is parsed once per record, and each field extracted once: both
-    steps sit behind one-row generators, so filters on the typed fields are not
-    rewritten into fresh parses of the text.
+    Ordinary records are read in one pass over the text; the full conversion rules
+    run only for records that need them.  The typed fields sit behind a one-row
+    generator, so filters on them are not rewritten into fresh parses of the text.
     """
     keep = list(keep)
-    variant = records.select(*keep, text_mark(F.col("value")).alias("_mark"), F.explode(F.array(parse_marked(F.col("value")))).alias("_v"))
-    v = F.col("_v")
-    typed = F.struct(
-        F.when(is_whole(v, F.col("_mark")), field_int(v, "type_id", MARKED)).alias("_type_id"),
-        iso_utc_to_timestamp(field_string(v, "event_time", MARKED)).alias("_event_ts"),
-        field_int(v, "latency_ms", MARKED).alias("_latency_ms"),
-        field_int(v, "tool_calls_count", MARKED).alias("_tool_calls"),
-    )
-    fields = variant.select(*keep, F.inline(F.array(typed)))
+    texts = records.select(*keep, F.col("value").alias("_value"), plain_field_texts(
+        F.col("value"), *MESSAGE_FIELDS).alias("_type_text", "_time_text", "_latency_text", "_tool_text", "_found_mark"))
+    whole = F.col("_found_mark") == text_mark(F.col("_value")).cast("string")
+    numbers = [F.col(name).try_cast("int") for name in ("_type_text", "_latency_text", "_tool_text")]
+    plain = whole & (numbers[0].cast("string") == F.col("_type_text")) & (
+        numbers[1].cast("string") == F.col("_latency_text")) & (numbers[2].cast("string") == F.col("_tool_text"))
+    typed = F.when(plain, _typed(numbers[0], F.col("_time_text"), *numbers[1:])).otherwise(
+        F.transform(F.array("_value"), _converted)[0])
+    fields = texts.select(*keep, typed.alias("_typed")).select(*keep, F.inline(F.array("_typed")))
     ok = (F.col("_type_id").isNotNull() & F.col("_event_ts").isNotNull()
           & F.col("_latency_ms").isNotNull() & F.col("_tool_calls").isNotNull())
     out = [

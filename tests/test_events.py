@@ -51,6 +51,12 @@ def test_parse_edge_cases(spark):
         ('[{"type_id": 7, "event_time": "2027-10-05T17:48:31.092Z", "latency_ms": 10, "tool_calls_count": 1}]', -1),
         ("", -1),
         (None, -1),
+        ('{"type_id": 7, "event_time": "2027-10-05T17:48:31.092Z", "latency_ms": 10, "tool_calls_count": 1, "type_id": null}', -1),
+        ('{"type_id": 7, "event_time": "2027-10-05T17:48:31.092Z", "latency_ms": 10, "tool_calls_count": 1}, {"a": 1}', -1),
+        ('{"type_id": 7, "event_time": "2027-10-05T17:48:31.092Z", "latency_ms": 10, "tool_calls_count": 1, "_mark": 5} \n', 7),
+        ("{}", -1),
+        ("{'type_id': 7, 'event_time': '2027-10-05T17:48:31.092Z', 'latency_ms': 10, 'tool_calls_count': 1}", -1),
+        ('{"type_id": 7, "event_time": "2027-10-05T17:48:31.092Z", "latency_ms": 10, "tool_calls_count": 1, "note": "a\tb"}', -1),
     ]
     from fleetlens.operators.events import parse_events
     from fleetlens.session import prepare_session
@@ -67,6 +73,17 @@ def test_parse_edge_cases(spark):
     assert got[11].tool_calls == -1
 
 
+def test_ordinary_messages_are_read_in_one_pass(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.functions.json_fields import plain_field_texts, text_mark
+    # Made-up payloads: the first three are plain objects, the others need the full rules.
+    texts = ['{"a": 7, "b": "x"}', '{"b": "x", "more": [{"a": 1}], "a": 7}', '{"a": 1, "_mark": 3, "a": 7, "b": "x"}',
+             '{"a": 7, "b": "x"} {}', '{"a": 7, "b": "\\u0078"}', '{"a": 7, "a": null, "b": "x"}', '{"a": 7, "b": "x"', "{}", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i INT, text STRING")
+    read = df.select("i", text_mark(F.col("text")).cast("string").alias("own"), plain_field_texts(F.col("text"), "a", "b").alias("a", "b", "mark"))
+    assert {r.i: (r.a, r.b) for r in read.where("mark = own").collect()} == dict.fromkeys(range(3), ("7", "x"))
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_backfill_matches_row_model(spark, request, which):
     import pandas as pd
