@@ -12,7 +12,6 @@ from fleetlens.operators.lateness import build_index, drop_late, flag_late, with
 from fleetlens.operators.ordering import prior_max
 from fleetlens.operators.windows import closed_windows, window_metrics
 from fleetlens.plans import inputs
-from fleetlens.plans.telemetry import backfill_metrics
 from fleetlens.session import work_root
 
 DEFAULT_DELAY_SECONDS = 90
@@ -28,17 +27,23 @@ def kept_events(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT
     return kept.limit(0) if final is None else closed_windows(kept, final, 1)
 
 
+def stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events parsed once and pinned, for jobs that read them more than once."""
+    work_root(spark)
+    return inputs.valid(spark, data_dir).checkpoint(eager=True)
+
+
 def strict_metrics(spark: SparkSession, data_dir: str, window_minutes: int = 1,
-                   delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+                   delay_seconds: int = DEFAULT_DELAY_SECONDS, valid: DataFrame | None = None) -> DataFrame:
     """The stream's final output, computed as one bounded batch.
 
     Late records (window already closed by the watermark they met) and unknown
     types are dropped, and only windows closed by the final watermark appear.
+    ``valid`` may hold the folder's valid events if they are stored already.
     """
     dim = inputs.dimension(spark, data_dir)
-    # Parsed once and pinned: the lateness index and the main pass both read it.
-    work_root(spark)
-    valid = inputs.valid(spark, data_dir).checkpoint(eager=True)
+    # The lateness index and the main pass both read the events.
+    valid = stored_valid(spark, data_dir) if valid is None else valid
     index = build_index(valid, window_minutes, [delay_seconds])
     kept = drop_late(ev.known_events(valid, dim), index)
     metrics = window_metrics(kept, window_minutes)
@@ -53,18 +58,20 @@ def telemetry_metrics_replay_strict(spark: SparkSession, data_dir: str) -> DataF
     return strict_metrics(spark, data_dir, 1, DEFAULT_DELAY_SECONDS)
 
 
-def _watermarked(spark: SparkSession, data_dir: str, delay_seconds: int, minutes: int = 1) -> DataFrame:
+def _watermarked(spark: SparkSession, data_dir: str, delay_seconds: int, minutes: int = 1,
+                 valid: DataFrame | None = None) -> DataFrame:
     """Valid records with the exact watermark each met on arrival."""
-    valid = inputs.valid(spark, data_dir)
+    valid = inputs.valid(spark, data_dir) if valid is None else valid
     marked = prior_max(valid, "event_ts", "prior_max_event_ts")
     wm = F.col("prior_max_event_ts") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return with_window_columns(marked.withColumn("watermark", wm), minutes)
 
 
-def late_records(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def late_records(spark: SparkSession, data_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                 valid: DataFrame | None = None) -> DataFrame:
     """Known-type records the stream drops as late, with all their columns."""
     dim = inputs.dimension(spark, data_dir)
-    marked = ev.known_events(_watermarked(spark, data_dir, delay_seconds), dim)
+    marked = ev.known_events(_watermarked(spark, data_dir, delay_seconds, valid=valid), dim)
     return marked.where(window_end(F.col("window_start"), 1) <= F.col("watermark"))
 
 
@@ -131,10 +138,11 @@ def unclosed_windows(spark: SparkSession, data_dir: str,
 
 def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows the stream missed or published differently from the full backfill."""
-    full = backfill_metrics(spark, data_dir, 1).select(
+    valid = stored_valid(spark, data_dir)
+    full = window_metrics(ev.known_events(valid, inputs.dimension(spark, data_dir)), 1).select(
         "window_start", "type_id", F.col("avg_latency_ms").alias("full_avg"),
         F.col("median_tool_calls_count").alias("full_median"))
-    stream = telemetry_metrics_replay_strict(spark, data_dir).select(
+    stream = strict_metrics(spark, data_dir, valid=valid).select(
         "window_start", "type_id", F.col("avg_latency_ms").alias("stream_avg"),
         F.col("median_tool_calls_count").alias("stream_median"))
     joined = full.join(stream, ["window_start", "type_id"], "left")

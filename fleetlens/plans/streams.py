@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.functions.times import window_end
 from fleetlens.plans import inputs
-from fleetlens.plans.lateness import late_records
+from fleetlens.plans.lateness import late_records, stored_valid
 from fleetlens.session import fresh_dir, prepare_session
 from fleetlens.sources.tables import path_exists
 from fleetlens.sources.topics import stream_records, table_path
@@ -149,9 +149,10 @@ def builtin_watermark_stream(spark: SparkSession, data_dir: str, delay_seconds:
     # The watermark each hour began with: one row for each hour.
     hour = F.date_trunc("hour", "broker_ts")
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    began = inputs.valid(spark, data_dir).groupBy(hour.alias("hour")).agg(F.max("event_ts").alias("latest")).select(
+    valid = stored_valid(spark, data_dir)
+    began = valid.groupBy(hour.alias("hour")).agg(F.max("event_ts").alias("latest")).select(
         "hour", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("began"))
-    late = late_records(spark, data_dir, delay_seconds).withColumn("hour", hour).join(began, "hour")
+    late = late_records(spark, data_dir, delay_seconds, valid).withColumn("hour", hour).join(began, "hour")
     kept = (late.where(F.col("began").isNull() | (window_end(F.col("window_start"), 1) > F.col("began")))
             .groupBy("window_start", "type_id").agg(F.count(F.lit(1)).alias("kept_late")))
     table = spark.read.schema(schemas.METRIC_ROW).parquet(f"{out}/metrics") if path_exists(spark, f"{out}/metrics") else (

@@ -98,3 +98,10 @@ def test_late_drops_and_unclosed_windows_match_model(spark, odd_dir):
             pending[(ws, r.type_id)] = pending.get((ws, r.type_id), 0) + 1
     got = {(r.window_start, r.type_id): r.pending_events for r in lateness.unclosed_windows(spark, odd_dir).collect()}
     assert got == pending
+
+
+def test_reports_do_not_parse_the_stored_events_again(spark, small_dir):
+    from fleetlens.plans import lateness, streams
+    for job in (lateness.late_correction_report, streams.builtin_watermark_stream):
+        plan = job(spark, small_dir)._jdf.queryExecution().toString()
+        assert "agent_messages" not in plan and "json_tuple" not in plan and "parse_json" not in plan, job.__name__
