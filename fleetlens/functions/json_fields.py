@@ -63,6 +63,31 @@ def plain_field_texts(text: Column, *fields: str) -> Column:
     return F.json_tuple(F.when(plain, marked), *fields, "_mark")
 
 
+_NUMBER = r"(0|-?[1-9][0-9]{0,8}+)"
+_TEXT = r'"[ !#-\[\]-~]*+"'
+_SCALAR = rf"(?:{_TEXT}|-?(?:0|[1-9][0-9]{{0,17}}+)(?:\.[0-9]{{1,17}}+)?|true|false|null)"
+_VALUE = rf"(?:{_SCALAR}|\[ *+(?:{_SCALAR} *+(?:, *+(?!\])|(?=\])))*+\])"
+_TIME = r'"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)"'
+# Characters of a time that ``_TIME`` takes.
+TIME_LENGTH = 24
+
+
+def flat_fields(text: Column, time: str, *numbers: str) -> Column:
+    """A time and whole numbers of a flat JSON object, by one match of a pattern.
+
+    They come as the time's TIME_LENGTH characters and the numbers, parted by '|'.  A text comes
+    back as it is, so with its brace, unless it is an object of printable ASCII whose values are
+    numbers, strings without escapes, literals or lists of those.  A field that is missing leaves
+    its place empty, and one that is repeated counts by its last value.
+    """
+    known = "|".join(rf'{name}" *+: *+{value}' for name, value in [(time, _TIME), *((n, _NUMBER) for n in numbers)])
+    other = rf'(?!(?:{"|".join((time, *numbers))})")[ !#-\[\]-~]*+" *+: *+{_VALUE}'
+    # The look behind sees to it that no comma comes last.
+    flat = rf'\A\{{(?: *+"(?:{known}|{other}) *+(?:,|\}}\z))++(?<=\}})\z'
+    return F.regexp_replace(F.when(text.startswith("{") & (F.octet_length(text) <= MAX_DIGITS), text), flat,
+                            "$1" + "|".join(f"${i}" for i in range(2, 2 + len(numbers))))
+
+
 def field_int(variant: Column, field: str, root: str = "$") -> Column:
     """A field of the object at ``root`` as a 32-bit integer, null when it does not convert."""
     number = F.try_variant_get(variant, f"{root}.{field}", "int")

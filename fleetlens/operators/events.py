@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_fields import (MARKED, field_int, field_string, is_json_object, is_json_string, is_whole,
-                                             json_type, parse_json_text, parse_marked, plain_field_texts, text_mark)
+from fleetlens.functions.json_fields import (MARKED, MAX_DIGITS, TIME_LENGTH, field_int, field_string, flat_fields, is_json_object,
+                                             is_json_string, is_whole, json_type, parse_json_text, parse_marked,
+                                             plain_field_texts, text_mark)
 from fleetlens.functions.times import iso_utc_to_timestamp
 from fleetlens.sources.dimension import Snapshot
 
@@ -28,6 +29,16 @@ def _typed(type_id: Column, event_time: Column, latency_ms: Column, tool_calls:
                     latency_ms.alias("_latency_ms"), tool_calls.alias("_tool_calls"))
 
 
+def _from_flat(found: Column) -> Column:
+    """The typed fields of what ``flat_fields`` found; null where one is missing."""
+    numbers = F.substring(found, TIME_LENGTH + 1, MAX_DIGITS)
+    number = lambda text, name: text.try_cast("int").alias(name)
+    return F.struct(number(F.substring_index(numbers, "|", 1), "_type_id"),
+                    F.substring(found, 1, TIME_LENGTH).try_cast("timestamp").alias("_event_ts"),
+                    number(F.substring_index(F.substring_index(numbers, "|", 2), "|", -1), "_latency_ms"),
+                    number(F.substring_index(numbers, "|", -1), "_tool_calls"))
+
+
 def _converted(text: Column) -> Column:
     """The typed fields of any message text, by the full conversion rules."""
     return F.transform(F.array(parse_marked(text)), lambda v: _typed(
@@ -45,18 +56,22 @@ def parse_events(records: DataFrame, keep: Sequence[str] = ("topic_partition", "
     (-1, 1970-01-01T00:00:00Z, -1, -1); nothing raises.  Columns in ``keep`` pass
     through; ``with_status`` adds a boolean ``parsed``.
 
-    Ordinary records are read in one pass over the text; the full conversion rules
-    run only for records that need them.  The typed fields sit behind a one-row
-    generator, so filters on them are not rewritten into fresh parses of the text.
+    Flat messages are read by one match of a pattern, other plain objects in one pass over
+    the text; the full conversion rules run only for records that need them.  The typed
+    fields sit behind a one-row generator, so filters on them are not rewritten into fresh
+    parses of the text.
     """
     keep = list(keep)
-    texts = records.select(*keep, F.col("value").alias("_value"), plain_field_texts(
-        F.col("value"), *MESSAGE_FIELDS).alias("_type_text", "_time_text", "_latency_text", "_tool_text", "_found_mark"))
+    flat = records.select(*keep, F.col("value").alias("_value"), flat_fields(
+        F.col("value"), "event_time", "type_id", "latency_ms", "tool_calls_count").alias("_flat"))
+    is_flat = F.coalesce(~F.col("_flat").startswith("{"), F.lit(False))
+    texts = flat.select(*keep, "_value", "_flat", plain_field_texts(
+        F.when(~is_flat, F.col("_value")), *MESSAGE_FIELDS).alias("_type_text", "_time_text", "_latency_text", "_tool_text", "_found_mark"))
     whole = F.col("_found_mark") == text_mark(F.col("_value")).cast("string")
     numbers = [F.col(name).try_cast("int") for name in ("_type_text", "_latency_text", "_tool_text")]
     plain = whole & (numbers[0].cast("string") == F.col("_type_text")) & (
         numbers[1].cast("string") == F.col("_latency_text")) & (numbers[2].cast("string") == F.col("_tool_text"))
-    typed = F.when(plain, _typed(numbers[0], F.col("_time_text"), *numbers[1:])).otherwise(
+    typed = F.when(is_flat, _from_flat(F.col("_flat"))).when(plain, _typed(numbers[0], F.col("_time_text"), *numbers[1:])).otherwise(
         F.transform(F.array("_value"), _converted)[0])
     fields = texts.select(*keep, typed.alias("_typed")).select(*keep, F.inline(F.array("_typed")))
     ok = (F.col("_type_id").isNotNull() & F.col("_event_ts").isNotNull()

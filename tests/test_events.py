@@ -84,6 +84,37 @@ def test_ordinary_messages_are_read_in_one_pass(spark):
     assert {r.i: (r.a, r.b) for r in read.where("mark = own").collect()} == dict.fromkeys(range(3), ("7", "x"))
 
 
+def test_flat_messages_are_read_by_one_match(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.functions.json_fields import flat_fields
+    from fleetlens.operators.events import parse_events
+    from fleetlens.session import prepare_session
+    prepare_session(spark)
+    time = '"event_time": "2027-10-05T07:08:03.900Z"'
+    found = "2027-10-05T07:08:03.900Z"
+    # Made-up payloads: what the match finds, None if it leaves the text to the other rules, and the type id.
+    cases = [
+        ('{"type_id": 7, %s, "latency_ms": 20, "tool_calls_count": -3}' % time, f"{found}7|20|-3", 7),
+        ('{"latency_ms":20,"tags":["a", 1.5, null],"note":"type_id, {","tool_calls_count":0,"type_id":7,%s}' % time, f"{found}7|20|0", 7),
+        ('{"type_id": 1, "latency_ms": 20, %s, "tool_calls_count": 3, "type_id": 7}' % time, f"{found}7|20|3", 7),
+        ('{"type_id": 7, %s, "latency_ms": 20}' % time, f"{found}7|20|", -1),
+        ('{"type_id": 7, "latency_ms": 20, "tool_calls_count": 3}', "7|20|3", -1),
+        ('{"type_id": 7, %s, "latency_ms": 20, "tool_calls_count": 3,}' % time, None, -1),
+        ('{"type_id": 7, %s, "latency_ms": 20, "tool_calls_count": 3} {}' % time, None, -1),
+        ('{"type_id": 7, %s, "latency_ms": 20, "tool_calls_count": 3, "more": [1,]}' % time, None, -1),
+        ('{"type_id": 07, %s, "latency_ms": 20, "tool_calls_count": 3}' % time, None, -1),
+        ('{"type_id": "7", %s, "latency_ms": 20, "tool_calls_count": 3}' % time, None, 7),
+        ('{"type_id": 5, %s, "latency_ms": 20, "tool_calls_count": 3, "type_id": "7"}' % time, None, 7),
+        ('{"type_id": 7, %s, "latency_ms": 20, "tool_calls_count": 3, "more": {"type_id": 1}}' % time, None, 7),
+    ]
+    rows = [(0, i, text) for i, (text, _, _) in enumerate(cases)] + [(0, len(cases), f"{found}7|20|3")]
+    df = spark.createDataFrame(rows, "topic_partition INT, record_offset BIGINT, value STRING")
+    flat = flat_fields(F.col("value"), "event_time", "type_id", "latency_ms", "tool_calls_count")
+    got = {r.record_offset: r.flat for r in df.select("record_offset", flat.alias("flat")).collect()}
+    assert got == {i: text if found is None else found for i, (text, found, _) in enumerate(cases)} | {len(cases): None}
+    assert {r.record_offset: r.type_id for r in parse_events(df).collect()} == {i: t for i, (_, _, t) in enumerate(cases)} | {len(cases): -1}
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_backfill_matches_row_model(spark, request, which):
     import pandas as pd
