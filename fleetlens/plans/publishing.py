@@ -12,7 +12,7 @@ from fleetlens.operators.windows import window_metrics
 from fleetlens.plans import inputs
 from fleetlens.plans.dashboard import metrics_topic_replay
 from fleetlens.plans.dimension import agent_types_seed
-from fleetlens.plans.lateness import telemetry_metrics_replay_strict
+from fleetlens.plans.lateness import stored_valid, strict_metrics, telemetry_metrics_replay_strict
 from fleetlens.plans.telemetry import backfill_metrics
 from fleetlens.session import fresh_dir
 from fleetlens.sources import tables
@@ -69,8 +69,12 @@ def telemetry_metrics_backfill_table(spark: SparkSession, data_dir: str, out_pat
 def metrics_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a stored stream output with the backfill, merged by (window, type)."""
     path = fresh_dir(spark, "metrics_table")
-    write_metrics_table(telemetry_metrics_replay_strict(spark, data_dir), path)
-    merged = tables.merge_by_key(spark, path, backfill_metrics(spark, data_dir, 1), METRIC_KEY,
+    # Both the stored output and its correction read the events.
+    valid = stored_valid(spark, data_dir)
+    write_metrics_table(strict_metrics(spark, data_dir, valid=valid), path)
+    # Stored too, because the merge reads the updates more than once.
+    updates = window_metrics(ev.known_events(valid, inputs.dimension(spark, data_dir))).checkpoint(eager=True)
+    merged = tables.merge_by_key(spark, path, updates, METRIC_KEY,
                                  "window_date", F.to_date("window_start"))
     return merged.select("window_start", "type_id", "type_name", "time", "avg_latency_ms",
                          "median_tool_calls_count")

@@ -66,3 +66,11 @@ def test_rejects_partition_the_records(spark, odd_dir):
     assert rejected + known == total
     counts = reports.reject_rate_per_minute(spark, odd_dir).agg(F.sum("records"), F.sum("accepted")).first()
     assert (counts[0], counts[1]) == (total, known)
+
+
+def test_merge_reads_the_event_topic_once(spark, small_dir, monkeypatch):
+    from fleetlens.plans import inputs
+    reads, read = [], inputs.event_records
+    monkeypatch.setattr(inputs, "event_records", lambda *args, **kwargs: reads.append(args) or read(*args, **kwargs))
+    plan = publishing.metrics_table_merge(spark, small_dir)._jdf.queryExecution().toString()
+    assert len(reads) == 1 and "agent_messages" not in plan
