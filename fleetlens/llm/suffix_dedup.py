@@ -2,9 +2,9 @@
 
 A passage of LENGTH bytes that stands in two documents has the same least hash among its
 short substrings in both.  That hash is its key and says where the passage is compared, so
-equal passages meet in one place while the text is spread evenly.  There the pieces of text
-that share keys are suffix-sorted by a difference cover, and neighbours in that order are
-compared by their first LENGTH bytes.
+equal passages meet in one place while the text is spread evenly.  There the different pieces
+of text that share a key are suffix-sorted by a difference cover, and neighbours in that order
+are compared by their first LENGTH bytes.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from fleetlens.llm.batches import importable, pinned, read
 from fleetlens.llm.suffix_sort import suffix_ranks
 
 LENGTH = 50
-# Bytes of the substrings whose least hash is a passage's key.
-GRAM = 16
-# Bytes of text that are worked on at once.
-BLOCK = 1 << 22
+# Bytes of the substrings whose least hash is a passage's key: three words of eight.  Shorter ones
+# stand in more and more passages that are not equal as the text grows.
+GRAM = 24
+# Bytes of text that are worked on at once.  Each block sends a row to nearly every meeting place.
+BLOCK = 1 << 23
 # Meeting places for each block: what one of them sorts should fit a processor's cache.
 PLACES = 4
 STRIDE = 1 << 20
@@ -56,6 +57,13 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
 
 
+def _keys(text: bytes) -> np.ndarray:
+    """The key of the passage that starts at each place."""
+    words = _words(text)
+    grams = _mixed(*(words[i:len(words) - (GRAM - 8) + i] for i in range(0, GRAM, 8)))
+    return _least(grams, LENGTH - GRAM + 1)
+
+
 def keyed_runs(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of passage starts with one key: start, count, key and document of each run.
 
@@ -63,8 +71,7 @@ def keyed_runs(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """
     starts, keys = [], []
     for at in range(0, len(text) - LENGTH + 1, STRIDE):
-        words = _words(text[at:at + STRIDE + LENGTH - 1])
-        key = _least(_mixed(words[:-8], words[8:]), LENGTH - GRAM + 1)
+        key = _keys(text[at:at + STRIDE + LENGTH - 1])
         begins = np.concatenate([[0], ends[:-1], ends - LENGTH + 1]) - at
         begins = begins[(begins >= 0) & (begins < len(key))]
         new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -168,6 +175,16 @@ def least_documents(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return found
 
 
+def differing(texts: list[bytes]) -> np.ndarray:
+    """Which of the different pieces share their key with another one.
+
+    The others have no passage in common with any, as equal passages have one key.
+    """
+    sizes = np.array(list(map(len, texts)), np.int64)
+    _, of, pieces = np.unique(_keys(b"".join(texts))[np.cumsum(sizes) - sizes], return_inverse=True, return_counts=True)
+    return pieces[of] > 1
+
+
 def _blocks(size, batches):
     """Rows of documents joined to blocks of about ``size`` bytes, numbered across tasks."""
     number, ids, texts, held = TaskContext.get().partitionId() << 33, [], [], 0
@@ -234,31 +251,35 @@ def _shared(places: int, row: dict) -> Block:
 
 def _sent(places, batches):
     """Each block's shared pieces, one row for each meeting place."""
+    compress = zstandard.ZstdCompressor().compress
     for batch in batches:
         for row in batch.to_pylist():
             block = _shared(places, row)
             order, found, cut = _by_place(block.piece_key, places)
             spans = [order[a:b] for a, b in zip(cut, cut[1:])]
+            sizes = np.array(list(map(len, block.texts)), np.uint32)
             yield pa.RecordBatch.from_pydict({
                 "block": np.full(len(found), row["block"], np.int64), "place": found,
-                "sizes": pa.array([np.array([len(block.texts[i]) for i in own], np.uint32).tobytes() for own in spans], pa.binary()),
+                "sizes": pa.array([sizes[own].tobytes() for own in spans], pa.binary()),
                 "least": pa.array([block.least[own].tobytes() for own in spans], pa.binary()),
-                "texts": pa.array([zstandard.compress(b"".join(block.texts[i] for i in own)) for own in spans], pa.binary())})
+                "texts": pa.array([compress(b"".join([block.texts[i] for i in own.tolist()])) for own in spans], pa.binary())})
 
 
 def _compared(rows: pa.Table) -> pa.Table:
     """For each piece of each block, packed: which passages an earlier document has."""
     number: dict[bytes, int] = {}
-    pieces, ids = [], []
+    pieces, ids, decompress = [], [], zstandard.ZstdDecompressor().decompress
     for sizes, least, texts in zip(*(rows[c].to_pylist() for c in ("sizes", "least", "texts"))):
-        ends, text = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist(), zstandard.decompress(texts)
+        ends, text = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist(), decompress(texts)
         pieces.append(np.array([number.setdefault(text[a:b], len(number)) for a, b in zip([0, *ends], ends)], np.int64))
         ids.append(np.frombuffer(least, np.int64))
     first = np.full(len(number), LAST_ID)
     np.minimum.at(first, np.concatenate(pieces), np.concatenate(ids))
-    earliest = least_documents(list(number), first)
     count = np.array(list(map(len, number)), np.int64) - LENGTH + 1
     at = np.cumsum(count) - count
+    earliest = np.repeat(first, count)
+    mixed = differing(list(number))
+    earliest[_places(at[mixed], count[mixed])] = least_documents([text for text, i in zip(number, mixed) if i], first[mixed])
     flags = [np.packbits(earliest[_places(at[own], count[own])] < np.repeat(least, count[own])).tobytes() for own, least in zip(pieces, ids)]
     return pa.table({"block": rows["block"], "place": rows["place"], "earlier": pa.array(flags, pa.binary())})
 

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from fleetlens.llm import suffix_dedup
 from fleetlens.llm.suffix_sort import suffix_ranks
@@ -51,6 +53,25 @@ def test_no_documents_give_no_rows(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_only_differing_pieces_with_one_key_are_sorted(monkeypatch):
+    rng = random.Random(5)
+    made_up = lambda n: bytes(rng.choices(b"abcdefgh ", k=n))
+    shared, other = made_up(50), made_up(50)
+    # The first two have a passage in common, the third has none with them.
+    texts = [b"\x01" + shared, shared + b"\x02", other]
+    # One key for each piece: runs begin where the key changes.
+    pieces = [t[a:a + n + 49] for t in texts for a, n in zip(*(x.tolist() for x in suffix_dedup.keyed_runs(t, np.array([len(t)]))[:2]))]
+    differs = suffix_dedup.differing(pieces)
+    assert not differs[-1]
+    assert all(differs[i] for i, piece in enumerate(pieces) if sum(shared in p for p in pieces) > 1 and shared in piece)
+    sorted_texts = []
+    monkeypatch.setattr(suffix_dedup, "least_documents", lambda texts, ids: sorted_texts.extend(texts) or np.zeros(0, np.int64))
+    piece = np.array([50], np.uint32).tobytes()
+    rows = pa.table({"block": [0, 1], "place": [0, 0], "sizes": [piece] * 2, "least": [np.array([i]).tobytes() for i in (3, 7)],
+                     "texts": [zstandard.compress(other)] * 2})
+    assert suffix_dedup._compared(rows)["earlier"].to_pylist() == [b"\x00", b"\x80"] and sorted_texts == []
+
+
 def test_long_texts_are_keyed_in_strides(monkeypatch):
     text = bytes(random.Random(3).choices(b"abc", k=5000))
     ends = np.array([10, 700, 700, 5000])
