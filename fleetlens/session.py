@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: labels and windows are computed in UTC, and a JSON
 # object with a repeated field keeps its last value (as Python's json module does).
+# A task that writes a partitioned table keeps a file open for each of a few partitions: else
+# it would first sort all its rows by partition, in memory that grows with them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
