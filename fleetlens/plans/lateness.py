@@ -61,7 +61,8 @@ def telemetry_metrics_replay_strict(spark: SparkSession, data_dir: str) -> DataF
 def _watermarked(spark: SparkSession, data_dir: str, delay_seconds: int, minutes: int = 1,
                  valid: DataFrame | None = None) -> DataFrame:
     """Valid records with the exact watermark each met on arrival."""
-    valid = inputs.valid(spark, data_dir) if valid is None else valid
+    # The order of arrival takes two passes over the events.
+    valid = stored_valid(spark, data_dir) if valid is None else valid
     marked = prior_max(valid, "event_ts", "prior_max_event_ts")
     wm = F.col("prior_max_event_ts") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return with_window_columns(marked.withColumn("watermark", wm), minutes)

@@ -102,6 +102,6 @@ def test_late_drops_and_unclosed_windows_match_model(spark, odd_dir):
 
 def test_reports_do_not_parse_the_stored_events_again(spark, small_dir):
     from fleetlens.plans import lateness, streams
-    for job in (lateness.late_correction_report, streams.builtin_watermark_stream):
+    for job in (lateness.late_correction_report, lateness.late_events, lateness.late_drops_per_window, streams.builtin_watermark_stream):
         plan = job(spark, small_dir)._jdf.queryExecution().toString()
         assert "agent_messages" not in plan and "json_tuple" not in plan and "parse_json" not in plan, job.__name__
