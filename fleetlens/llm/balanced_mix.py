@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import WORD, importable, numbered, pinned, read, same
+from fleetlens.llm.batches import importable, numbered, pinned, read, same, split_words
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -163,7 +163,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
 def _mix(docs: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """``mix_sources``, with any further columns of ``docs`` (named unlike its own) in front."""
     extra = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
-    sizes = pinned(docs.select(*extra, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sizes = pinned(docs.select(*extra, "doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size")))
     targets = source_targets(sizes, weights, max_repeats)
     passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A ratio a rounding error away from a whole number is that number.

@@ -24,6 +24,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return prepare_session(spark).read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def split_words(text: Column, word: str = WORD) -> Column:
+    """The matches of ``word``, a pattern of the form ``[^...]+``, in a text; none for null.
+
+    The text is split at what lies between them, which takes a fraction of the time that
+    ``regexp_extract_all`` and ``regexp_count`` need for such a pattern.
+    """
+    return F.coalesce(F.array_remove(F.split(text, word.replace("[^", "[", 1)), ""), F.array().cast("array<string>"))
+
+
 def importable(spark: SparkSession) -> None:
     """Let Python workers on this machine import the package from where this process did."""
     places = spark.sparkContext.environment.get("PYTHONPATH", "").split(":")

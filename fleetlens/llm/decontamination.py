@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import packed, pinned, read, same
+from fleetlens.llm.batches import packed, pinned, read, same, split_words
 
 WINDOW = 13
 # A document is contaminated if at least this percentage of its words is hit.
@@ -25,7 +25,7 @@ ITEM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z in lower case; none for null."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(f"({ITEM_WORD})"), F.lit(1)), F.array().cast("array<string>"))
+    return split_words(lowered, ITEM_WORD)
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -83,8 +83,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     named = (hits.select("doc_id", "window").distinct().join(known.select("window", F.explode("items").alias("item")), "window")
              .groupBy(F.col("doc_id").alias("named_id")).agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")))
     found = covered.join(named, same(F.col("doc_id"), F.col("named_id"))).select(F.col("doc_id").alias("hit_id"), "hit", "items")
-    lowered_or_not = ITEM_WORD.replace(r"\x60", r"\x40\x5B-\x60")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(lowered_or_not)), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("hit", F.lit(0)).cast("long")
     items = F.coalesce("items", F.array().cast("array<string>"))
     return counted.join(found, same(F.col("doc_id"), F.col("hit_id")), "left").select(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import importable, read
+from fleetlens.llm.batches import importable, read, split_words
 from fleetlens.session import fresh_dir
 
 # Letters and digits of ASCII, and everything beyond it.
@@ -93,7 +93,7 @@ def write_index(docs: DataFrame, folder: str) -> None:
     """
     importable(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    length = F.coalesce(F.regexp_count("text", F.lit(TERM)), F.lit(0)).cast("long")
+    length = F.size(split_words(F.col("text"), TERM)).cast("long")
     docs.select(length.alias("n")).agg(F.count_if(F.col("n") > 0).alias("documents"), F.coalesce(F.sum("n"), F.lit(0)).alias("terms")).write.parquet(f"{folder}/totals")
     totals = tuple(docs.sparkSession.read.parquet(f"{folder}/totals").first())
     docs.mapInArrow(partial(_indexed, totals), _SHARD_DDL).write.parquet(f"{folder}/shards")
